@@ -7,11 +7,34 @@ tables write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlab.operators import timetable
+from transitlab.operators import areas, scores, spatial, timetable
+from transitlab.plans import stops as stop_plans
+from transitlab.session import work_path
 from transitlab.sources.tables import NetworkTables
 
+_DONE: dict[tuple[str, str, str], str] = {}
+
+
+def output_dir(spark: SparkSession, folder: str) -> str:
+    """Where jobs over ``folder`` write their tables: a stable place below
+    the session's shared checkpoint folder, so a rerun replaces them."""
+    slug = re.sub(r"[^A-Za-z0-9]+", "_", folder).strip("_")
+    return work_path(spark, "outputs", slug)
+
+
+def _once(spark: SparkSession, folder: str, job: str, build) -> DataFrame:
+    """Run a writing job once per session and folder; later callers read the
+    written table."""
+    key = (spark.sparkContext.applicationId, folder, job)
+    if key not in _DONE:
+        _DONE[key] = build()
+    return spark.read.parquet(_DONE[key])
+
 
 def timetable_seconds(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.timetable_seconds(NetworkTables(spark, folder).stop_times)
@@ -44,3 +67,78 @@ def stop_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def scheduled_idle(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.scheduled_idle(NetworkTables(spark, folder).stop_times)
+
+
+def postcode_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return areas.postcode_keys(NetworkTables(spark, folder).postcode_points)
+
+
+def nearest_postcode(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return spatial.nearest_postcode(t.stops, t.postcode_points)
+
+
+def shops_within_radius(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return spatial.shops_within_radius(t.stops, t.pois)
+
+
+def attach_areas(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return areas.attach_areas(t.stops, t.postcode_points, t.oa_lookup)
+
+
+def lookup_areas_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return areas.lookup_areas_canonical(t.postcode_points, t.oa_lookup)
+
+
+def unmatched_stops(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return areas.unmatched_stops(t.stops, t.postcode_points, t.oa_lookup)
+
+
+def census_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return areas.census_by_area(t.census_oa, t.oa_lookup)
+
+
+def bus_commute_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return areas.bus_commute_share(t.oa_lookup, t.census_oa)
+
+
+def density_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.density_grid_cells(NetworkTables(spark, folder).density_cells)
+
+
+def project_points(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.project_points(NetworkTables(spark, folder).stops)
+
+
+def sample_density(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return spatial.sample_density(t.stops, t.density_cells)
+
+
+def enrich_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched stop table, built and written once per session."""
+    def build():
+        out = output_dir(spark, folder)
+        stop_plans.enrich_stops_job(NetworkTables(spark, folder), out)
+        return f"{out}/stops_enriched"
+    return _once(spark, folder, "enrich_stops", build)
+
+
+def score_bounds_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return scores.score_bounds_batch(enrich_stops(spark, folder))
+
+
+def stop_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich_stops(spark, folder).select(
+        "stop_id", "customer_convenience_score", "commute_opportunity_score")
+
+
+def area_service_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlab.operators.profiling import area_service_summary as summary
+    return summary(enrich_stops(spark, folder))
