@@ -113,7 +113,7 @@ def test_datum_shift_moves_points_by_metres(spark):
 
 
 def test_density_misses_give_zero(spark):
-    grid = spatial.RasterGrid(left=0.0, top=10_000_000.0, cell=1_000_000.0, n_cols=1, n_rows=1)
+    grid = spatial.RasterGrid(left=0.0, top=1_000_000.0, cell=1_000_000.0, n_cols=1, n_rows=1)
     stops = spark.createDataFrame(
         [("in", "a", 53.7, -0.5), ("none", "b", None, None), ("out", "c", 53.7, 40.0)],
         "stop_id string, stop_name string, stop_lat double, stop_lon double")
