@@ -23,6 +23,8 @@ def duck(folder: str):
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if v is None:
         return (1, "")
     if isinstance(v, decimal.Decimal):

@@ -58,6 +58,14 @@ def trip_service_days(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     return expanded.select("trip_id", "day_of_week")
 
 
+def trip_day_counts(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per (trip, weekday): how many rows ``trip_service_days`` would list,
+    computed from multiplicities without expanding them."""
+    return (_trip_services(trips).join(service_weekdays(calendar), "service_id")
+            .groupBy("trip_id", "day_of_week")
+            .agg(F.sum(F.col("trip_rows") * F.col("calendar_rows")).alias("day_rows")))
+
+
 def visits_by_day(stop_times: DataFrame, trips: DataFrame,
                   calendar: DataFrame) -> DataFrame:
     """Every stop visit repeated once per weekday its trip runs."""

@@ -12,8 +12,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.operators import areas, scores, spatial, timetable
+from transitlab.operators import areas, geometry, routes, scores, spatial, timetable, trips
+from transitlab.plans import routes as route_plans
 from transitlab.plans import stops as stop_plans
+from transitlab.plans import trips as trip_plans
 from transitlab.session import work_path
 from transitlab.sources.tables import NetworkTables
 
@@ -142,3 +144,74 @@ def stop_scores(spark: SparkSession, folder: str) -> DataFrame:
 def area_service_summary(spark: SparkSession, folder: str) -> DataFrame:
     from transitlab.operators.profiling import area_service_summary as summary
     return summary(enrich_stops(spark, folder))
+
+
+def shape_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return geometry.shape_segments(NetworkTables(spark, folder).shapes)
+
+
+def shape_length(spark: SparkSession, folder: str) -> DataFrame:
+    return geometry.shape_length(NetworkTables(spark, folder).shapes)
+
+
+def estimated_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return trips.estimated_dwell(t.trips, t.stop_times, spatial.shops_within_radius(t.stops, t.pois))
+
+
+def trip_convenience(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return trips.trip_convenience(t.stop_times, enrich_stops(spark, folder))
+
+
+def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched trip table, built and written once per session."""
+    def build():
+        out = output_dir(spark, folder)
+        trip_plans.enrich_trips_job(NetworkTables(spark, folder), enrich_stops(spark, folder), out)
+        return f"{out}/trips_enriched"
+    return _once(spark, folder, "enrich_trips", build)
+
+
+def route_fuel_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return trips.route_fuel_by_weekday(enrich_trips(spark, folder), t.trips, t.calendar)
+
+
+def distinct_route_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.distinct_route_shapes(NetworkTables(spark, folder).trips)
+
+
+def representative_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.representative_trip(NetworkTables(spark, folder).trips)
+
+
+def shape_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.shape_metadata(NetworkTables(spark, folder).trips)
+
+
+def shape_stop_array(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return routes.shape_stop_array(t.trips, t.stop_times, t.stops)
+
+
+def shape_polyline(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.shape_polyline(NetworkTables(spark, folder).shapes)
+
+
+def route_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.route_catalogue(routes.shape_metadata(NetworkTables(spark, folder).trips))
+
+
+def map_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return routes.map_annotations(t.trips, t.stop_times, t.stops)
+
+
+def route_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """All map layers; their documents are written below the output folder."""
+    def build():
+        out = output_dir(spark, folder)
+        route_plans.route_layers_job(NetworkTables(spark, folder), out)
+        return f"{out}/route_layers"
+    return _once(spark, folder, "route_layers", build)
