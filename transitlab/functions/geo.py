@@ -57,7 +57,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    # Clamp rounding overshoot; ``least`` would turn a NULL input into 1.
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.when(h > 1.0, F.lit(1.0)).otherwise(h)))
 
 
 def haversine_m(lat1, lon1, lat2, lon2) -> Column:

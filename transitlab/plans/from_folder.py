@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.operators import areas, geometry, routes, scores, spatial, timetable, trips
+from transitlab.operators import (areas, geometry, proposals, routes, scores, spatial, timetable,
+                                  trips)
 from transitlab.plans import routes as route_plans
 from transitlab.plans import stops as stop_plans
 from transitlab.plans import trips as trip_plans
@@ -215,3 +216,31 @@ def route_layers(spark: SparkSession, folder: str) -> DataFrame:
         route_plans.route_layers_job(NetworkTables(spark, folder), out)
         return f"{out}/route_layers"
     return _once(spark, folder, "route_layers", build)
+
+
+def scan_route_files(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.scan_route_files(NetworkTables(spark, folder).proposal_points)
+
+
+def pair_route_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.pair_route_inputs(NetworkTables(spark, folder).proposal_points)
+
+
+def shapes_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.shapes_per_file(NetworkTables(spark, folder).proposal_points)
+
+
+def validate_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.validate_routes(NetworkTables(spark, folder).proposal_points)
+
+
+def cumulative_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.cumulative_distance(NetworkTables(spark, folder).proposal_points)
+
+
+def locate_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.locate_stops(NetworkTables(spark, folder).proposal_points)
+
+
+def sequence_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.sequence_stops(NetworkTables(spark, folder).proposal_points)

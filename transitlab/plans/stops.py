@@ -19,6 +19,7 @@ from transitlab.operators.scores import score_bounds_batch, with_scores
 from transitlab.operators.spatial import (count_shops_near, nearest_point, sample_cells,
                                           stop_points, NEAREST_POSTCODE_RADIUS_M)
 from transitlab.operators.timetable import stop_frequency
+from transitlab.session import checkpoint_root
 from transitlab.sources.tables import NetworkTables
 from transitlab.sources.writers import replace_table, write_csv_copy
 
@@ -71,6 +72,7 @@ def enrich_stops_job(t: NetworkTables, output_dir: str) -> DataFrame:
     header row at ``<output_dir>/stops_enriched_csv``. The feature staging
     table is a checkpoint, released with the job.
     """
+    checkpoint_root(t.spark)
     staged = stop_features(t).checkpoint(eager=True)
     enriched = score_stops(staged)
     table = replace_table(enriched, f"{output_dir}/stops_enriched")
