@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from transitlab.operators import (areas, geometry, proposals, routes, scores, spatial, timetable,
                                   trips)
+from transitlab.operators import features as feature_ops
+from transitlab.plans import models as model_plans
 from transitlab.plans import routes as route_plans
 from transitlab.plans import stops as stop_plans
 from transitlab.plans import trips as trip_plans
 from transitlab.session import work_path
+from transitlab.sources import loaders
 from transitlab.sources.tables import NetworkTables
+from transitlab.sources.writers import replace_table
 
 _DONE: dict[tuple[str, str, str], str] = {}
 
@@ -244,3 +248,183 @@ def locate_stops(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_stops(spark: SparkSession, folder: str) -> DataFrame:
     return proposals.sequence_stops(NetworkTables(spark, folder).proposal_points)
+
+
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich_stops(spark, folder)
+
+
+def _clustered(spark: SparkSession, folder: str) -> DataFrame:
+    def build():
+        out = output_dir(spark, folder)
+        model_plans.cluster_stops_job(_enriched(spark, folder), out)
+        return f"{out}/stops_clustered"
+    return _once(spark, folder, "cluster_stops", build)
+
+
+def _trained(spark: SparkSession, folder: str) -> DataFrame:
+    def build():
+        out = output_dir(spark, folder)
+        model_plans.train_frequency_job(_clustered(spark, folder), out)
+        return f"{out}/frequency_predictions"
+    return _once(spark, folder, "train_frequency_model", build)
+
+
+def _compared(spark: SparkSession, folder: str) -> DataFrame:
+    def build():
+        _trained(spark, folder)
+        out = output_dir(spark, folder)
+        model_plans.compare_models_job(_clustered(spark, folder), out)
+        return f"{out}/model_comparison"
+    return _once(spark, folder, "compare_models", build)
+
+
+def _model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    _compared(spark, folder)
+    return spark.read.parquet(f"{output_dir(spark, folder)}/{name}")
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    imputed, _ = feature_ops.impute_median(_enriched(spark, folder))
+    return imputed.select("stop_id", "shops_nearby_count", "oa21pop", "employed_total")
+
+
+def cluster_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return _clustered(spark, folder).select(
+        "stop_id", "oa21pop", "shops_nearby_count", "employed_total", "cluster",
+        "cluster_category")
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return model_plans.cluster_profile(_clustered(spark, folder))
+
+
+def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    _clustered(spark, folder)
+    return model_plans.assign_saved_clusters(_enriched(spark, folder), output_dir(spark, folder))
+
+
+def score_bounds_saved(spark: SparkSession, folder: str) -> DataFrame:
+    _trained(spark, folder)
+    return spark.read.parquet(f"{output_dir(spark, folder)}/models/score_bounds")
+
+
+def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean-filled model inputs; the means are saved beside the models."""
+    clustered = _clustered(spark, folder)
+    means = model_plans.fill_means(clustered)
+    replace_table(spark.createDataFrame(list(means.items()), "column string, mean double")
+                  .coalesce(1), f"{output_dir(spark, folder)}/models/fill_means")
+    return feature_ops.impute_mean(clustered, means)
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized features; means and deviations are saved."""
+    imputed = model_plans.mean_imputed(_clustered(spark, folder))
+    params = feature_ops.moments(imputed, feature_ops.MODEL_FEATURES)
+    replace_table(spark.createDataFrame([(c, *params[c]) for c in params],
+                                        "column string, mean double, sd double").coalesce(1),
+                  f"{output_dir(spark, folder)}/models/standardization")
+    return feature_ops.standardize(imputed, params)
+
+
+def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Min-max-scaled features and target; the bounds are saved."""
+    scaled, mm = model_plans.scaled_rows(model_plans.mean_imputed(_clustered(spark, folder)))
+    replace_table(spark.createDataFrame([(c, *mm[c]) for c in mm],
+                                        "column string, min double, max double").coalesce(1),
+                  f"{output_dir(spark, folder)}/models/minmax")
+    return scaled
+
+
+def split_dataset(spark: SparkSession, folder: str, seed: int = 0,
+                  scheme: str = "80_20") -> DataFrame:
+    return feature_ops.split_dataset(_clustered(spark, folder), seed, scheme)
+
+
+def train_frequency_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _trained(spark, folder)
+
+
+def predict_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    _trained(spark, folder)
+    return model_plans.predict_frequency(_enriched(spark, folder), output_dir(spark, folder))
+
+
+def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    return model_plans.predicted_vs_actual(_clustered(spark, folder), _trained(spark, folder))
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return model_plans.regression_metrics(predicted_vs_actual(spark, folder))
+
+
+def linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "models/linear")
+
+
+def polynomial_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "models/polynomial")
+
+
+def sgd_linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "sgd_linear_history")
+
+
+def mlp_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "mlp_history")
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    return _compared(spark, folder)
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_ops.ranked(_compared(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_ops.null_profile(_enriched(spark, folder))
+
+
+def _distribution_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _clustered(spark, folder).select(
+        "stop_id", *[F.col(c).cast("double").alias(c)
+                     for c in (*feature_ops.MODEL_FEATURES, feature_ops.TARGET)])
+
+
+def feature_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_ops.feature_distribution(
+        _distribution_rows(spark, folder), (*feature_ops.MODEL_FEATURES, feature_ops.TARGET))
+
+
+def feature_distribution_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_ops.feature_distribution_approx(
+        _distribution_rows(spark, folder), (*feature_ops.MODEL_FEATURES, feature_ops.TARGET))
+
+
+def _load(spark: SparkSession, folder: str, names) -> DataFrame:
+    return loaders.load_tables(NetworkTables(spark, folder), names,
+                               f"{output_dir(spark, folder)}/tables")
+
+
+def load_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, loaders.TIMETABLE_TABLES)
+
+
+def load_census(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, ["census_oa"])
+
+
+def load_area_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, ["oa_lookup"])
+
+
+def load_postcode_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, ["postcode_estimates"])
+
+
+def stop_records_json(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{output_dir(spark, folder)}/stop_records_json"
+    loaders.write_stop_records(NetworkTables(spark, folder).stops, path)
+    return loaders.read_stop_records(spark, path)
