@@ -16,11 +16,14 @@ from transitlab.operators import (areas, geometry, proposals, routes, scores, sp
                                   trips)
 from transitlab.operators import features as feature_ops
 from transitlab.plans import models as model_plans
+from transitlab.plans import network as network_plans
+from transitlab.plans import proposals as proposal_plans
 from transitlab.plans import routes as route_plans
 from transitlab.plans import stops as stop_plans
 from transitlab.plans import trips as trip_plans
 from transitlab.session import work_path
 from transitlab.sources import loaders
+from transitlab.streaming import route_uploads
 from transitlab.sources.tables import NetworkTables
 from transitlab.sources.writers import replace_table
 
@@ -428,3 +431,47 @@ def stop_records_json(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{output_dir(spark, folder)}/stop_records_json"
     loaders.write_stop_records(NetworkTables(spark, folder).stops, path)
     return loaders.read_stop_records(spark, path)
+
+
+def _trained_models(spark: SparkSession, folder: str) -> str:
+    _trained(spark, folder)
+    return output_dir(spark, folder)
+
+
+def score_new_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    out = _trained_models(spark, folder)
+    stops = proposal_plans.drawn_stops(t.proposal_points)
+    scored = proposal_plans.score_new_points(proposal_plans.point_features(stops, t), out)
+    return stops.join(scored, proposal_plans.POINT_KEY, "left").select(
+        "route_id", "stop_id", "customer_convenience_score", "commute_opportunity_score")
+
+
+def enrich_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return proposal_plans.enrich_points(t.proposal_points, t, _trained_models(spark, folder))
+
+
+def evaluate_routes(spark: SparkSession, folder: str) -> DataFrame:
+    def build():
+        t = NetworkTables(spark, folder)
+        out = _trained_models(spark, folder)
+        proposal_plans.evaluate_routes_job(t.proposal_points, t, out)
+        return f"{out}/proposals/trips_enriched"
+    return _once(spark, folder, "evaluate_routes", build)
+
+
+def evaluate_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the upload stream over the folder's upload table until caught up.
+    The source is a glob naming the table, so a single file and a folder
+    of files both stream."""
+    t = NetworkTables(spark, folder)
+    state = f"{output_dir(spark, folder)}/route_stream"
+    route_uploads.evaluate_routes_stream(spark, f"{folder.rstrip('/')}/proposal_point[s].parquet",
+                                         t, state)
+    return route_uploads.stream_results(spark, state)
+
+
+def run_network_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return network_plans.run_network_analysis(NetworkTables(spark, folder),
+                                              output_dir(spark, folder))
