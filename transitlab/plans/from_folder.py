@@ -350,8 +350,12 @@ def train_frequency_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved-model predictions for every stop. Stops are scored as the
+    model saw them: the clustered table holds one row per enriched stop with
+    its clustering inputs median-filled, so each stop's value equals its
+    training-time prediction."""
     _trained(spark, folder)
-    return model_plans.predict_frequency(_enriched(spark, folder), output_dir(spark, folder))
+    return model_plans.predict_frequency(_clustered(spark, folder), output_dir(spark, folder))
 
 
 def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
