@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import normalise
-from transitlab.plans import network
+from helpers import assert_same_rows, normalise
+from transitlab.plans import from_folder, network
 from transitlab.plans import proposals as proposal_plans
 from transitlab.sources import loaders
 from transitlab.sources.tables import NetworkTables
@@ -53,6 +53,17 @@ def test_load_reports_written_rows_and_reruns_replace(spark, sf001):
     assert "arrival_s" in spark.read.parquet(f"{out}/stop_times").columns
 
 
+LOADS = {"load_timetable": loaders.TIMETABLE_ROW_COUNTS_SQL,
+         "load_census": loaders.CENSUS_ROW_COUNT_SQL,
+         "load_area_lookup": loaders.AREA_LOOKUP_ROW_COUNT_SQL,
+         "load_postcode_estimates": loaders.POSTCODE_ESTIMATES_ROW_COUNT_SQL}
+
+
+@pytest.mark.parametrize("name", sorted(LOADS))
+def test_load_reports_match_reference_sql(spark, odd_dir, name):
+    assert_same_rows(getattr(from_folder, name)(spark, odd_dir), odd_dir, LOADS[name])
+
+
 def test_stop_records_round_trip_exactly(spark):
     # Made-up stop rows with awkward text and values for the test.
     rows = [("S1", "Café ☕  two  spaces ", 0.1 + 0.2, -1e-300),

@@ -39,7 +39,7 @@ def _complete() -> F.Column:
 
 
 def fit_clusters(imputed: DataFrame, k: int = K, seed: int = SEED, starts: int = STARTS,
-                 max_iter: int = 300, tol: float = 1e-6):
+                 max_iter: int = 300, tol: float = 1e-4):
     """Fit k-means on the standardized clustering features.
 
     Returns ``(model_rows, scaling)``: ``model_rows`` is a list of
