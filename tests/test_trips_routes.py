@@ -132,3 +132,26 @@ def test_route_layers_write_documents(spark, sf001):
         docs = spark.read.json(os.path.join(out, "layers", name))
         assert docs.count() == n
     assert glob.glob(os.path.join(out, "layers", "metadata_index", "part-*"))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16, 64])
+def test_pairs_of_a_hot_shape_span_partitions(spark, partitions):
+    # One shape holds almost every point, so it spans many range partitions;
+    # a second shape and a one-point shape sit beside it. Repeated sequence
+    # numbers are ordered by latitude and longitude.
+    rows = [("HOT", i // 2 if i % 7 == 0 else i, 50.0 + (i % 5) * 1e-4, -1.0 + i * 1e-4)
+            for i in range(3000)]
+    rows += [("B", i, 51.0, i * 1e-3) for i in range(5)] + [("ONE", 1, 52.0, 0.0)]
+    pts = spark.createDataFrame(rows, "shape_id string, shape_pt_sequence int, "
+                                "shape_pt_lat double, shape_pt_lon double")
+    got = sorted(tuple(r) for r in geometry.consecutive_pairs(
+        pts, "shape_id", "shape_pt_sequence", "shape_pt_lat", "shape_pt_lon",
+        partitions=partitions).collect())
+    want = []
+    by_shape = {}
+    for r in rows:
+        by_shape.setdefault(r[0], []).append(r[1:])
+    for sid, p in by_shape.items():
+        p.sort()
+        want += [(sid, a[0], a[1], a[2], b[0], b[1], b[2]) for a, b in zip(p, p[1:])]
+    assert got == sorted(want)
