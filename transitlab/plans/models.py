@@ -204,8 +204,10 @@ def compare_models_job(clustered: DataFrame, output_dir: str,
     target_mean = train60.agg(F.avg(TARGET).alias("m")).first()["m"] or 0.0
     linear_unit = regression.Network.glorot((7, 1), NETWORK_SEED).zero_weights() \
         .with_output_bias(target_mean)
+    gradient_steps = regression.Optimizer("sgd", regression.stable_step(train60), momentum=0.9,
+                                          decay_steps=-1)
     sgd_net, sgd_hist = regression.train_by_epochs(
-        rows60, linear_unit, regression.Optimizer("sgd", regression.stable_step(train60), decay_steps=-1),
+        rows60, linear_unit, gradient_steps,
         sgd_epochs, seed=NETWORK_SEED)
     _network_table(spark, sgd_net, f"{output_dir}/models/sgd_linear")
     network = regression.Network.glorot((7, 32, 16, 8, 1), NETWORK_SEED, 0.2) \
