@@ -210,10 +210,13 @@ def compare_models_job(clustered: DataFrame, output_dir: str,
         rows60, linear_unit, gradient_steps,
         sgd_epochs, seed=NETWORK_SEED)
     _network_table(spark, sgd_net, f"{output_dir}/models/sgd_linear")
+    # The network starts as the mean predictor; the scaled target is small
+    # and skewed, so Adam takes small, decaying steps from there.
     network = regression.Network.glorot((7, 32, 16, 8, 1), NETWORK_SEED, 0.2) \
-        .with_output_bias(target_mean)
+        .zero_output_weights().with_output_bias(target_mean)
     mlp_net, mlp_hist = regression.train_by_epochs(
-        rows60, network, regression.Optimizer("adam", 0.001, decay_steps=-1), mlp_epochs, seed=NETWORK_SEED)
+        rows60, network, regression.Optimizer("adam", 0.0003, decay_steps=-1), mlp_epochs,
+        seed=NETWORK_SEED)
     _network_table(spark, mlp_net, f"{output_dir}/models/mlp")
     hist_schema = "epoch int, train_mse double, validation_mse double"
     _small_table(spark, sgd_hist, hist_schema, f"{output_dir}/sgd_linear_history")
