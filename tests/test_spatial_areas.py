@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from transitlab.functions.geo import haversine_m, with_british_grid, with_geodesic_km, \
     with_grid_from_osgb36
-from transitlab.operators import areas, reference_sql, spatial
+from transitlab.operators import access, areas, reference_sql, spatial
 from transitlab.plans import from_folder
 
 ORACLE_QUERIES = ["postcode_keys", "nearest_postcode", "shops_within_radius", "attach_areas",
                   "lookup_areas_canonical", "unmatched_stops", "census_by_area",
-                  "bus_commute_share", "density_grid_cells"]
+                  "bus_commute_share", "density_grid_cells", "frequent_stop_access"]
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
@@ -62,6 +62,34 @@ def test_shop_radius_is_inclusive_and_needs_a_tag(spark):
     assert row.shops_nearby_count == 2
 
 
+def test_frequent_stop_access_counts_residents_per_area(spark):
+    freq = spark.createDataFrame([("A", 4.0), ("B", 3.99), ("C", None)],
+                                 "stop_id string, avg_weekly_frequency_per_hour double")
+    # Stop A appears twice; the located row is the one that counts.
+    stops = spark.createDataFrame(
+        [("A", "a", 53.5, -1.5), ("A", "a", None, None), ("B", "b", 53.6, -1.5),
+         ("C", "c", 53.7, -1.5)],
+        "stop_id string, stop_name string, stop_lat double, stop_lon double")
+    pts = spark.createDataFrame(
+        [("QA1 1AA", _north(53.5, 390), -1.5), ("qa1 1ab", _north(53.5, 410), -1.5),
+         ("QA2 1AA", _north(53.6, 50), -1.5), ("QA2 1AB", _north(53.7, 50), -1.5),
+         ("QA2 1AC", None, -1.5), ("QA9 9ZZ", 53.5, -1.5)],
+        "postcode string, lat double, lon double")
+    directory = spark.createDataFrame(
+        [("QA1 1AA", "O1", "L1", "Area one"), ("QA1 1AB", "O1", "L1", "Area one"),
+         ("QA2 1AA", "O2", "L2", "Area two"), ("QA2 1AB", "O2", "L2", "Area two"),
+         ("QA2 1AC", "O2", "L2", "Area two")],
+        "pcds string, oa21cd string, lsoa21cd string, lsoa21nm string")
+    estimates = spark.createDataFrame(
+        [("QA1 1AA", 10), ("QA1 1AA", 10), ("QA1 1AB", 20), ("QA2 1AA", 5), ("QA2 1AB", 7),
+         ("QA2 1AC", 100)], "postcode string, total int")
+    got = {r.lsoa21cd: tuple(r)[1:] for r in
+           access.frequent_stop_access(freq, stops, pts, directory, estimates).collect()}
+    assert got == {"L1": ("Area one", 2, 1, 30, 10, 1 / 3),
+                   "L2": ("Area two", 3, 0, 112, 0, 0.0),
+                   None: (None, 1, 1, 0, 0, None)}
+
+
 def test_grid_join_equals_brute_force(spark):
     rng = random.Random(7)
     pts, cands = [], []

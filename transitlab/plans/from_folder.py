@@ -12,8 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.operators import (areas, geometry, proposals, routes, scores, spatial, timetable,
-                                  trips)
+from transitlab.operators import (access, areas, geometry, proposals, routes, scores, spatial,
+                                  timetable, trips)
 from transitlab.operators import features as feature_ops
 from transitlab.plans import models as model_plans
 from transitlab.plans import network as network_plans
@@ -118,6 +118,15 @@ def bus_commute_share(spark: SparkSession, folder: str) -> DataFrame:
     return areas.bus_commute_share(t.oa_lookup, t.census_oa)
 
 
+def frequent_stop_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Per LSOA, postcodes and residents within 400 m of a stop averaging at
+    least four buses per hour."""
+    t = NetworkTables(spark, folder)
+    frequency = timetable.stop_frequency(t.stop_times, t.trips, t.calendar, t.stops)
+    return access.frequent_stop_access(frequency, t.stops, t.postcode_points, t.oa_lookup,
+                                       t.postcode_estimates)
+
+
 def density_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.density_grid_cells(NetworkTables(spark, folder).density_cells)
 
