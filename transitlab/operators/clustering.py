@@ -1,11 +1,12 @@
 """Place types of stops by k-means on residents, shops and employed people.
 
 Features are standardized with their mean and population standard
-deviation; k-means (MLlib, k-means|| start) runs from several seeds and the
-fit with the least within-cluster sum of squares wins. Clusters are then
-renamed by their centroids so the numbers carry meaning: most shops is
-1 'Urban/City'; of the other two, more residents is 2 'High-Density
-Residential' and the last 0 'Low-Density Residential/Rural'.
+deviation; k-means (MLlib, k-means|| start) runs from several seeds, a few
+concurrent jobs at a time, and the fit with the least within-cluster sum of
+squares wins (the earlier seed on a tie). Clusters are then renamed by their
+centroids so the numbers carry meaning: most shops is 1 'Urban/City'; of the
+other two, more residents is 2 'High-Density Residential' and the last 0
+'Low-Density Residential/Rural'.
 
 The saved model is a small table: one row per cluster with its standardized
 centroid and category, plus the standardization of every feature. Assigning
@@ -15,6 +16,9 @@ narrow projection with no join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,7 @@ CATEGORY_NAMES = {0: "Low-Density Residential/Rural", 1: "Urban/City",
 K = 3
 SEED = 42
 STARTS = 10
+PARALLEL_STARTS = 4
 
 
 def _complete() -> F.Column:
@@ -57,14 +62,17 @@ def fit_clusters(imputed: DataFrame, k: int = K, seed: int = SEED, starts: int =
         vectors.unpersist()
         return [], scaling
     k_eff = min(k, distinct_points)
-    best = None
-    for i in range(starts):
+
+    def fit(i):
         model = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=tol,
                        initMode="k-means||").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent Spark jobs; submitting them from a few
+    # driver threads lets their small stages share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(starts, PARALLEL_STARTS))) as pool:
+        fits = list(pool.map(inheritable_thread_target(fit), range(starts)))
+    model = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = model.transform(vectors)
     profile = {r["prediction"]: r for r in assigned.groupBy("prediction").agg(
         F.avg("raw_shops_nearby_count").alias("shops"),
