@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import compression_quality, token_counts
-from transitlab.llm.texts import id_remainder, read_table
+from transitlab.llm import compression_quality, mixing, token_counts
+from transitlab.llm.texts import id_remainder, read_table, word_count
 
 GOOD_FROM = 0.3
 CONTEXT_TOKENS = 1024
@@ -42,3 +42,13 @@ def document_tokens(spark: SparkSession, folder: str,
                     F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with half as many words again takes from every document,
+    repeats counted, beside its source's size and target."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mixing.mix(docs, "size").select(
+        F.col("_id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("copies") * F.col("size")).alias("taken"), "rate", "copies")

@@ -28,3 +28,12 @@ def keep_rows(docs: DataFrame, keep: DataFrame, doc_id: str = "doc_id") -> DataF
     packed = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_key"))
     return (packed.join(keep, packed["_key"].eqNullSafe(keep["_id"]), "left_semi")
             .select("_row.*"))
+
+
+def join_keys(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, NULL matching NULL; ``left``'s stay."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(other, on, how).drop(*(f"_right_{k}" for k in keys))

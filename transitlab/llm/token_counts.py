@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces that are merged on their own.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 48
 
 
