@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import compression_quality, mixing, token_counts
+from transitlab.llm import compression_quality, mixing, quality_rules, token_counts
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
 GOOD_FROM = 0.3
@@ -52,3 +52,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(docs, "size").select(
         F.col("_id").alias("doc_id"), "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"), "rate", "copies")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document and whether it is kept; the documents
+    labelled good are the trusted text."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_id"))
+    return quality_rules.judge(docs, quality_rules.cell_weights(docs, trusted)).select(
+        "_row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "score")
