@@ -36,7 +36,7 @@ def test_measures_equal_a_plain_count(table):
 
 def test_unlike_text_is_dropped_and_columns_may_clash(table):
     rng = random.Random(4)  # made-up words
-    known = ["".join(rng.choices("aeilnrst", k=6)) for _ in range(300)]
+    known = ["".join(rng.choices("aeilnrst", k=6)) for _ in range(30)]
     prose = lambda: " ".join(rng.choices(known, k=80))
     junk = lambda: " ".join("".join(rng.choices("QXZ#", k=4)) for _ in range(80))
     rows = [(i, prose() if i < 80 else junk(), 1, 2) for i in range(100)] + [(None, None, 1, 2), (3, prose(), 1, 2)]

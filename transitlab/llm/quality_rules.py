@@ -18,7 +18,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.llm.texts import WORD, keep_rows
+from transitlab.llm.texts import keep_rows, words
 
 CELLS = 1 << 15
 LEAST_SCORE = -0.055
@@ -26,8 +26,8 @@ SYMBOLS = "[#*$%&|<>]"
 RUN = 3
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _hashes(split: Column) -> Column:
+    return F.transform(split, lambda w: F.xxhash64(w))
 
 
 def _cells(hashes: Column, cells: int) -> Column:
@@ -47,10 +47,11 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     Sorting the numbers brings equal runs together.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(WORD))
+    lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
-        "*", F.regexp_extract_all(content, F.lit(WORD), F.lit(0)).alias("_split"),
-        F.regexp_count(content, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        "*", words(F.col(text)).alias("_split"),
+        (F.char_length(content) - F.char_length(F.regexp_replace(content, SYMBOLS, "")))
+        .cast("long").alias("n_symbols"),
         lines.alias("_lines"))
     hashed = split.select(
         *docs.columns, "n_symbols", _hashes(F.col("_split")).alias("_words"),
@@ -61,10 +62,10 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     high = lambda x: F.call_function("shiftright", x, F.col("_bits"))
     low = lambda x: x - F.call_function("shiftleft", high(x), F.col("_bits"))
-    words, runs, starts = F.col("_words"), F.col("_runs"), F.col("_starts")
-    run = lambda h, i: F.xxhash64(h, F.get(words, i + 1), F.get(words, i + 2))
+    hashes, runs, starts = F.col("_words"), F.col("_runs"), F.col("_starts")
+    run = lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
     placed = hashed.withColumn("_runs", F.sort_array(F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (RUN - 1), F.lit(0))),
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - (RUN - 1), F.lit(0))),
         lambda h, i: run(h, i) - low(run(h, i)) + i)))
     same = lambda x, i: F.coalesce(high(x) == high(F.get(runs, i)), F.lit(False))
     repeated = placed.withColumn("_starts", F.sort_array(F.transform(
@@ -81,13 +82,13 @@ def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
     """Log ratio of each cell's share in trusted text to its share in all text.
 
     ``trusted`` has the trusted documents' ids in column ``_id``. Every word and
-    pair of every document counts; each cell starts from one half. What reaches
-    the driver is one number per cell. Without trusted text all weights are 0.
+    pair of every document counts. Trusted text starts with half a count per
+    cell, spread like all text. What reaches the driver is one number per cell.
+    Without trusted text all weights are 0.
     """
 
     def counts(rows: DataFrame) -> dict[int, int]:
-        words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
-        hashed = rows.select(_hashes(words).alias("_words"))
+        hashed = rows.select(_hashes(words(F.col(text))).alias("_words"))
         found = hashed.select(F.explode(_cells(F.col("_words"), cells)).alias("_cell"))
         return {r["_cell"]: r["count"] for r in found.groupBy("_cell").count().collect()}
 
@@ -95,9 +96,9 @@ def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
     target = counts(keep_rows(docs.select(doc_id, text), trusted, doc_id))
     if not target:
         return [0.0] * cells
-    n_all, n_target = sum(everything.values()) + cells / 2, sum(target.values()) + cells / 2
-    return [log((target.get(c, 0) + 0.5) / n_target) - log((everything.get(c, 0) + 0.5) / n_all)
-            for c in range(cells)]
+    n_all, n_target, prior = sum(everything.values()), sum(target.values()), cells / 2
+    return [log((target.get(c, 0) * n_all / everything[c] + prior) / (n_target + prior))
+            if c in everything else 0.0 for c in range(cells)]
 
 
 def judge(docs: DataFrame, weights: list[float], *, text: str = "text",
@@ -111,7 +112,8 @@ def judge(docs: DataFrame, weights: list[float], *, text: str = "text",
     score of ``least_score`` at least.
     """
     rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    ratio = F.lit(weights)
+    # as one text the weights are a single constant, not a column for each
+    ratio = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     cells = _cells(F.col("_words"), len(weights))
     measured = measures(rows, "_text").drop("_text").withColumn("_cells", cells).withColumn(
         "score", F.coalesce(F.try_divide(

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import compression_quality, mixing, quality_rules, token_counts
+from transitlab.llm import (compression_quality, decontamination, mixing, quality_rules, substring_dedup,
+                            token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
 GOOD_FROM = 0.3
@@ -62,3 +63,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(docs, quality_rules.cell_weights(docs, trusted)).select(
         "_row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "score")
+
+
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 20-word windows that occurred earlier."""
+    cut = substring_dedup.remove_repeated_windows(read_table(spark, folder, "documents"))
+    return cut.select(F.col("_id").alias("doc_id"), "n_words", "n_removed",
+                      F.sha2("kept", 256).alias("kept_sha256"), "starts", "ends")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark words in every document; one in 20 makes it contaminated."""
+    found = decontamination.find_items(read_table(spark, folder, "documents"),
+                                       read_table(spark, folder, "benchmark"))
+    return found.select(
+        F.col("_id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"))

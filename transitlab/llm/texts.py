@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def words(text: Column) -> Column:
+    """The runs without white space as an array; NULL has none. Splitting takes
+    time in proportion to the text; collecting matches copies it for each one."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+
+
 def word_count(text: Column) -> Column:
-    """Number of words (runs without white space) as a long; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def id_remainder(doc_id: Column) -> Column:
