@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import (compression_quality, decontamination, mixing, quality_rules, substring_dedup,
+from transitlab.llm import (compression_quality, decontamination, mixing, near_duplicates, quality_rules, substring_dedup,
                             token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
@@ -80,3 +80,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"))
+
+
+def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document; its smallest id is kept."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(F.col("_id").alias("doc_id"), "n_shingles",
+                        F.col("component").alias("component_id"), "kept")
