@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import (compression_quality, decontamination, mixing, near_duplicates, quality_rules, substring_dedup,
+from transitlab.llm import (compression_quality, decontamination, line_dedup, mixing,
+                            near_duplicates, quality_rules, substring_dedup,
                             token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
@@ -87,3 +88,9 @@ def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
     return found.select(F.col("_id").alias("doc_id"), "n_shingles",
                         F.col("component").alias("component_id"), "kept")
+
+
+def first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that occurred before, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents")).select(
+        F.col("_id").alias("doc_id"), "n_lines", "n_removed", F.col("kept").alias("text"))

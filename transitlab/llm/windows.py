@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 8 << 20
-STEP = 1 << 18
+STEP = 1 << 16
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE, WORD_BASE = 0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F | 1
@@ -73,28 +73,27 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of every word's bytes, from running sums over the bytes."""
-    def sums_at(points: np.ndarray) -> np.ndarray:
-        return out[np.searchsorted(marks, points)]
-
-    marks = np.unique(np.concatenate([starts, ends]))
-    out = np.empty(len(marks), dtype=np.uint64)
-    inverses = np.empty(len(marks), dtype=np.uint64)
+    low, high = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    unscaled = np.empty(len(starts), np.uint64)
     total, scale, unscale = np.uint64(0), 1, 1
     whole, back = pow(BASE, STEP, 1 << 64), pow(inverse(BASE), STEP, 1 << 64)
-    for at in range(0, len(data) + 1, STEP):
+    sums = np.empty(STEP + 1, dtype=np.uint64)
+    edges = np.arange(0, len(data) + STEP + 1, STEP)
+    cuts, end_cuts = np.searchsorted(starts, edges), np.searchsorted(ends, edges)
+    for i, at in enumerate(range(0, len(data) + 1, STEP)):
         part = data[at:at + STEP]
-        sums = np.empty(len(part) + 1, dtype=np.uint64)
+        codes = BYTE_CODES[part]
+        codes *= POWERS[:len(part)] * np.uint64(scale)
+        codes[:1] += total
         sums[0] = total
-        np.cumsum(BYTE_CODES[part] * (POWERS[:len(part)] * np.uint64(scale)), out=sums[1:])
-        sums[1:] += total
-        a, b = np.searchsorted(marks, (at, at + STEP))
-        here = marks[a:b] - at
-        out[a:b] = sums[here]
-        inverses[a:b] = INVERSES[here] * np.uint64(unscale)
-        total = sums[-1]
+        np.cumsum(codes, out=sums[1:len(part) + 1])
+        s, e = slice(cuts[i], cuts[i + 1]), slice(end_cuts[i], end_cuts[i + 1])
+        here = starts[s] - at
+        low[s], high[e] = sums[here], sums[ends[e] - at]
+        unscaled[s] = INVERSES[here] * np.uint64(unscale)
+        total = sums[len(part)]
         scale, unscale = scale * whole % (1 << 64), unscale * back % (1 << 64)
-    first = np.searchsorted(marks, starts)
-    return mixed((sums_at(ends) - out[first]) * inverses[first] + (ends - starts).astype(np.uint64))
+    return mixed((high - low) * unscaled + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
