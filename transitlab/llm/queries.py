@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitlab.llm import (compression_quality, decontamination, line_dedup, mixing,
                             near_duplicates, quality_rules, substring_dedup,
+                            suffix_dedup,
                             token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
@@ -94,3 +95,11 @@ def first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that occurred before, exactly or nearly."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents")).select(
         F.col("_id").alias("doc_id"), "n_lines", "n_removed", F.col("kept").alias("text"))
+
+
+def first_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings of documents with smaller ids."""
+    cut = suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"))
+    return cut.select(F.col("_id").alias("doc_id"), "n_bytes", "n_removed",
+                      F.coalesce(F.size("starts"), F.lit(0)).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -119,16 +119,21 @@ def _later_windows(buckets: int):
             known_ids.append(i[order][later])
             known_starts.append(s[order][later])
         i, s = np.concatenate(known_ids), np.concatenate(known_starts)
-        to = (w.mixed(i.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(to, kind="stable")
-        cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-        rows = [(int(b), None, w.pack_ids(i[order[cuts[b]:cuts[b + 1]]]),
-                 w.pack(s[order[cuts[b]:cuts[b + 1]]])) for b in np.flatnonzero(np.diff(cuts))]
-        return pa.Table.from_batches([_blocks(rows)])
+        return deal(i, s, buckets)
     return run
 
 
-def _intervals(length: int):
+def deal(ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.Table:
+    """Marked windows as blocks, dealt by document."""
+    to = (w.mixed(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+    parts = [(b, order[cuts[b]:cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts))]
+    return pa.Table.from_batches([_blocks(
+        [(int(b), None, w.pack_ids(ids[x]), w.pack(starts[x])) for b, x in parts])])
+
+
+def merged_intervals(length: int):
     """Marked windows of each document merged: its intervals' starts and ends."""
     def run(table: pa.Table) -> pa.Table:
         ids = np.concatenate([w.unpack_ids(x) for x in table.column("ids").to_pylist()])
@@ -185,7 +190,7 @@ def remove_repeated_windows(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     blocks = placed.select("_place", "_text").mapInArrow(_first_windows(length, buckets), BLOCKS)
     marked = blocks.groupBy("bucket").applyInArrow(_later_windows(buckets), BLOCKS)
     spans = marked.groupBy("bucket").applyInArrow(
-        _intervals(length), "_place long, starts array<long>, ends array<long>")
+        merged_intervals(length), "_place long, starts array<long>, ends array<long>")
     kind = placed.schema["_id"].dataType.simpleString()
     return (placed.join(spans, "_place", "left").select("_id", "_text", "starts", "ends")
             .mapInArrow(_cut, f"_id {kind}, n_words long, n_removed long, starts array<long>, "
