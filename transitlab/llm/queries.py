@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import (compression_quality, decontamination, line_dedup, mixing,
+from transitlab.llm import (compression_quality, decontamination, language_model, line_dedup, mixing,
                             near_duplicates, quality_rules, substring_dedup,
                             suffix_dedup,
                             token_counts)
@@ -103,3 +103,14 @@ def first_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(F.col("_id").alias("doc_id"), "n_bytes", "n_removed",
                       F.coalesce(F.size("starts"), F.lit(0)).cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of the ids trains nothing."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(id_remainder(F.col("doc_id")) == 1, F.lit(False))
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(model, docs).select(
+        F.col("_id").alias("doc_id"), F.coalesce(id_remainder(F.col("_id")) == 1, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
