@@ -1,12 +1,9 @@
 """Model inputs from the stop table: exact quantiles, imputation, scaling,
 a repeatable train/test split and column profiles.
 
-Statistics are Spark aggregates over the whole table. Exact quantiles avoid
-a global sort: an approximate quantile sketch brackets the wanted rank, the
-rows inside the bracket are counted per distinct value, and the bracket is
-narrowed again while it is still large. A value shared by a third of all
-rows needs no special case: when both bracket ends meet, that value is the
-answer.
+Statistics are Spark aggregates over the whole table. Exact quantiles come from
+running totals over the counts of distinct values, so a value shared by a third
+of all rows is a single entry.
 """
 
 from __future__ import annotations
@@ -16,14 +13,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlab.session import checkpoint_root
+
 MODEL_FEATURES = ("shops_nearby_count", "population_density", "oa21pop", "employed_total",
                   "bus_commute_total", "customer_convenience_score", "commute_opportunity_score")
 TARGET = "avg_weekly_frequency_per_hour"
 CLUSTER_FEATURES = ("oa21pop", "shops_nearby_count", "employed_total")
 
-SKETCH_ACCURACY = 10000
-BRACKET_ROWS = 200_000
-
 
 def _clean(df: DataFrame, col: str) -> DataFrame:
     v = F.col(col).cast("double")
@@ -32,38 +28,23 @@ def _clean(df: DataFrame, col: str) -> DataFrame:
 
 def values_at_ranks(df: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
     """Exact values at 0-based ``ranks`` of the sorted non-NULL, non-NaN
-    values of ``col``."""
-    vals = _clean(df, col)
-    out: dict[int, float] = {}
-    for r in sorted(set(ranks)):
-        lo, hi, below = None, None, 0
-        while True:
-            inside = vals
-            if lo is not None:
-                inside = inside.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            if lo is not None and lo == hi:
-                out[r] = lo
-                break
-            stats = inside.agg(F.count(F.lit(1)).alias("m")).first()
-            m = stats["m"]
-            k = r - below
-            if m <= BRACKET_ROWS:
-                seen = 0
-                for row in inside.groupBy("v").count().orderBy("v").toLocalIterator():
-                    seen += row["count"]
-                    if seen > k:
-                        out[r] = row["v"]
-                        break
-                break
-            delta = 2.0 / SKETCH_ACCURACY
-            p_lo, p_hi = max(0.0, k / (m - 1) - delta), min(1.0, k / (m - 1) + delta)
-            bounds = inside.agg(F.percentile_approx("v", [p_lo, p_hi], SKETCH_ACCURACY)
-                                .alias("b")).first()["b"]
-            new_lo, new_hi = float(bounds[0]), float(bounds[1])
-            extra = inside.agg(F.sum(F.when(F.col("v") < new_lo, 1).otherwise(0)).alias("c")) \
-                .first()["c"] or 0
-            lo, hi, below = new_lo, new_hi, below + extra
-    return out
+    values of ``col``.
+
+    The rows of each distinct value are counted, the counts are sorted by range
+    and each range adds up its own; what lies below a range comes from a table
+    with one row per range. Only the wanted values reach the driver.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = (_clean(df, col).groupBy("v").agg(F.count("*").alias("n")).repartitionByRange("v")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    below = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part", F.coalesce(F.sum("rows").over(below), F.lit(0)).alias("below"))
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    placed = counts.join(parts, "part").withColumn("upto", upto)
+    wanted = F.filter(F.array(*(F.lit(r).cast("long") for r in sorted(set(ranks)))),
+                      lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+    return {row["r"]: row["v"] for row in placed.select("v", F.explode(wanted).alias("r")).collect()}
 
 
 def count_values(df: DataFrame, col: str) -> int:
