@@ -18,7 +18,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.llm.texts import keep_rows, words
+from transitlab.llm.texts import words
 
 CELLS = 1 << 15
 LEAST_SCORE = -0.055
@@ -26,16 +26,14 @@ SYMBOLS = "[#*$%&|<>]"
 RUN = 3
 
 
-def _hashes(split: Column) -> Column:
-    return F.transform(split, lambda w: F.xxhash64(w))
+def _cell(number: Column, cells: int) -> Column:
+    return F.pmod(number, F.lit(cells)).cast("int")
 
 
-def _cells(hashes: Column, cells: int) -> Column:
-    """The cell of every word, then the cell of every pair of neighbours."""
-    word = lambda h: F.pmod(h, F.lit(cells)).cast("int")
-    pair = lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(cells)).cast("int")
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), pair)
-    return F.concat(F.transform(hashes, word), pairs)
+def _once(value: Column) -> Column:
+    """``value`` as a generated row. Filters on it stay above it; pushed below,
+    they would compute the arrays it is made from anew for every element."""
+    return F.explode(F.array(value))
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -54,27 +52,27 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         .cast("long").alias("n_symbols"),
         lines.alias("_lines"))
     hashed = split.select(
-        *docs.columns, "n_symbols", _hashes(F.col("_split")).alias("_words"),
+        *docs.columns, "n_symbols", F.transform("_split", lambda w: F.xxhash64(w)).alias("_words"),
         F.size("_split").cast("long").alias("n_words"),
-        F.length(F.bin(F.size("_split"))).alias("_bits"),
+        F.call_function("shiftleft", F.lit(-1).cast("long"), F.length(F.bin(F.size("_split")))).alias("_high"),
         F.char_length(F.array_join("_split", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
 
-    high = lambda x: F.call_function("shiftright", x, F.col("_bits"))
-    low = lambda x: x - F.call_function("shiftleft", high(x), F.col("_bits"))
-    hashes, runs, starts = F.col("_words"), F.col("_runs"), F.col("_starts")
-    run = lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
+    hashes, runs, starts, high = F.col("_words"), F.col("_runs"), F.col("_starts"), F.col("_high")
     placed = hashed.withColumn("_runs", F.sort_array(F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (RUN - 1), F.lit(0))),
-        lambda h, i: run(h, i) - low(run(h, i)) + i)))
-    same = lambda x, i: F.coalesce(high(x) == high(F.get(runs, i)), F.lit(False))
+        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
+        .bitwiseAND(high).bitwiseOR(i.cast("long")))))
+    # beyond either end there is no neighbour, and NULL counts as different
+    same = lambda x, i: x.bitwiseXOR(F.get(runs, i)).bitwiseAND(high) == 0
     repeated = placed.withColumn("_starts", F.sort_array(F.transform(
-        F.filter(runs, lambda x, i: same(x, i - 1) | same(x, i + 1)), low)))
+        F.filter(runs, lambda x, i: same(x, i - 1) | same(x, i + 1)),
+        lambda x: x - x.bitwiseAND(high))))
     whole = F.lit(RUN).cast("long")
     covered = F.transform(starts, lambda p, i: F.least(
         whole, F.coalesce(F.get(starts, i + 1) - p, whole)))
-    return repeated.withColumn("n_repeat_words", F.aggregate(
-        covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_starts", "_runs", "_bits")
+    return repeated.withColumn("n_repeat_words", _once(F.aggregate(
+        covered, F.lit(0).cast("long"), lambda a, x: a + x))).drop("_starts", "_runs", "_high")
 
 
 def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
@@ -86,18 +84,21 @@ def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
     cell, spread like all text. What reaches the driver is one number per cell.
     Without trusted text all weights are 0.
     """
-
-    def counts(rows: DataFrame) -> dict[int, int]:
-        hashed = rows.select(_hashes(words(F.col(text))).alias("_words"))
-        found = hashed.select(F.explode(_cells(F.col("_words"), cells)).alias("_cell"))
-        return {r["_cell"]: r["count"] for r in found.groupBy("_cell").count().collect()}
-
-    everything = counts(docs)
-    target = counts(keep_rows(docs.select(doc_id, text), trusted, doc_id))
-    if not target:
-        return [0.0] * cells
+    flagged = docs.select(F.col(doc_id).alias("_key"), words(F.col(text)).alias("_split")).join(
+        trusted.select("_id", F.lit(1).alias("_trusted")).distinct(), F.col("_key") == F.col("_id"), "left")
+    # every word beside the next one; the last has none
+    beside = flagged.select("_trusted", F.inline(F.arrays_zip(
+        F.col("_split").alias("word"), F.slice("_split", 2, F.greatest(F.size("_split"), F.lit(1))).alias("next"))))
+    first, second = F.xxhash64("word"), F.xxhash64("next")
+    cell = F.explode(F.array(_cell(first, cells), F.when(
+        F.col("next").isNotNull(), _cell(F.xxhash64(first, second), cells)))).alias("_cell")
+    found = beside.select("_trusted", cell).where("_cell IS NOT NULL").groupBy("_cell").agg(
+        F.count("*").alias("n"), F.count("_trusted").alias("good")).collect()
+    everything, target = ({r["_cell"]: r[k] for r in found} for k in ("n", "good"))
     n_all, n_target, prior = sum(everything.values()), sum(target.values()), cells / 2
-    return [log((target.get(c, 0) * n_all / everything[c] + prior) / (n_target + prior))
+    if not n_target:
+        return [0.0] * cells
+    return [log((target[c] * n_all / everything[c] + prior) / (n_target + prior))
             if c in everything else 0.0 for c in range(cells)]
 
 
@@ -114,11 +115,12 @@ def judge(docs: DataFrame, weights: list[float], *, text: str = "text",
     rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
     # as one text the weights are a single constant, not a column for each
     ratio = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    cells = _cells(F.col("_words"), len(weights))
-    measured = measures(rows, "_text").drop("_text").withColumn("_cells", cells).withColumn(
-        "score", F.coalesce(F.try_divide(
-            F.aggregate("_cells", F.lit(0.0), lambda a, c: a + F.get(ratio, c)),
-            F.size("_cells")), F.lit(0.0))).drop("_cells", "_words")
+    weight = lambda number: F.get(ratio, _cell(number, len(weights)))
+    hashes = F.col("_words")
+    sums = F.transform(hashes, lambda h, i: weight(h) + F.when(
+        i + 1 < F.col("n_words"), weight(F.xxhash64(h, F.get(hashes, i + 1)))).otherwise(0.0))
+    measured = measures(rows, "_text").drop("_text").withColumn("score", _once(F.coalesce(
+        F.try_divide(F.aggregate(sums, F.lit(0.0), lambda a, x: a + x), 2 * F.col("n_words") - 1), F.lit(0.0)))).drop("_words")
     failed = (F.col("n_words") < least_words) | (
         F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (measured.withColumn("base_failed", failed)
