@@ -20,32 +20,33 @@ from transitlab.llm.components import components
 from transitlab.llm.texts import join_keys
 from transitlab.session import checkpoint_root
 
-ANCHORED = r"(?<!\S)(?=(\S.{0,11}))"
+ANCHORED_CHARS = 12
 SIGNATURE = 4
-SHINGLE_BYTES = 5
+SHINGLE_CHARS = 5
 
 
-def _buckets(line: Column) -> Column:
-    """One hash for every two of the signature's hashes."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(ANCHORED), F.lit(1)),
-                         lambda x: F.xxhash64(x))
-    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SIGNATURE)
-    return F.flatten(F.transform(least, lambda a, i: F.transform(
-        F.slice(least, i + 2, SIGNATURE), lambda b: F.xxhash64(a, b))))
+def _keys(lines: DataFrame) -> DataFrame:
+    """(node, size, bucket): a bucket for every two of the signature's hashes. A
+    signature's shingle starts at a word and reaches into the next one."""
+    split = lines.select("node", F.octet_length("line").alias("size"), F.split("line", r"\s+").alias("words"))
+    shingle = lambda x, i: F.xxhash64(F.substring(F.concat_ws(" ", x, F.get("words", i + 1)), 1, ANCHORED_CHARS))
+    signed = split.select("node", "size", F.slice(F.sort_array(F.array_distinct(
+        F.transform("words", shingle))), 1, SIGNATURE).alias("least"))
+    return signed.select("node", "size", F.explode(F.flatten(F.transform("least", lambda a, i: F.transform(
+        F.slice("least", i + 2, SIGNATURE), lambda b: F.xxhash64(a, b))))).alias("bucket"))
 
 
-def _shingles(line: Column) -> Column:
-    """All distinct runs of five bytes of a line, hashed."""
-    data = F.encode(line, "UTF-8")
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (SHINGLE_BYTES - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.substring(data, i, F.lit(SHINGLE_BYTES)))))
+def _shingles(chars: Column) -> Column:
+    """All distinct runs of five characters, hashed. ``chars`` is a column of
+    single characters, so that the work grows with the line's length only."""
+    starts = F.slice(chars, 1, F.greatest(F.size(chars) - (SHINGLE_CHARS - 1), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda x, i: F.xxhash64(
+        x, *(F.get(chars, i + k) for k in range(1, SHINGLE_CHARS)))))
 
 
 def similar_lines(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """Links (a, b) between distinct lines (node, line) of a similarity of ``share``."""
-    keys = lines.select("node", F.octet_length("line").alias("size"),
-                        F.explode(_buckets(F.col("line"))).alias("bucket"))
+    keys = _keys(lines).checkpoint()
     shared = keys.groupBy("bucket").agg(
         F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
     # equal work for each part of a bucket that many lines fall into
@@ -57,11 +58,11 @@ def similar_lines(lines: DataFrame, share: float = 0.8) -> DataFrame:
     sizes = F.array_sort(F.array(F.octet_length("a_line"), F.octet_length("b_line")))
     compared = (pairs.join(side("a"), "a").join(side("b"), "b")
                 .where(sizes[0] >= share * share * sizes[1])
-                .select("a", "b", _shingles(F.col("a_line")).alias("x"),
-                        _shingles(F.col("b_line")).alias("y"))
-                .withColumn("both", F.size(F.array_intersect("x", "y"))))
-    return compared.where(
-        F.col("both") >= share * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
+                .select("a", "b", F.split("a_line", "").alias("a_chars"), F.split("b_line", "").alias("b_chars"))
+                .select("a", "b", _shingles(F.col("a_chars")).alias("x"), _shingles(F.col("b_chars")).alias("y"))
+                .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
+                        F.explode(F.array(F.size(F.array_intersect("x", "y")))).alias("both")))
+    return compared.where(F.col("both") >= share * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -81,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         F.char_length("line") >= least_chars).withColumn("node", F.xxhash64("line"))
     place = F.struct(F.col("_id").isNull().alias("last"), "_id", "_text_hash", "at")
     firsts = placed.groupBy("node").agg(F.min(place).alias("first")).checkpoint()
-    distinct = placed.groupBy("node").agg(F.first("line").alias("line"))
+    distinct = placed.groupBy("node").agg(F.first("line").alias("line")).checkpoint()
     links = similar_lines(distinct, share).checkpoint()
     labels = components(links)
     # components of one line need no entry: their class is the line itself
