@@ -49,11 +49,13 @@ def attach_areas(stops: DataFrame, postcode_points: DataFrame,
     return areas_for_postcodes(near.select("stop_id", "postcode"), oa_lookup)
 
 
-def areas_for_postcodes(rows: DataFrame, oa_lookup: DataFrame) -> DataFrame:
+def areas_for_postcodes(rows: DataFrame, oa_lookup: DataFrame, key: str = "compact") -> DataFrame:
     """Left-join area columns to rows carrying a ``postcode`` column by the
-    compact key; a missing postcode or directory row gives NULL areas."""
-    areas = directory_areas(oa_lookup, "compact")
-    keyed = rows.withColumn("dir_key", compact_key("postcode"))
+    ``compact`` or ``canonical`` key; a missing postcode or directory row gives
+    NULL areas."""
+    areas = directory_areas(oa_lookup, key)
+    form = compact_key if key == "compact" else canonical_key
+    keyed = rows.withColumn("dir_key", form("postcode"))
     return keyed.join(areas, "dir_key", "left").drop("dir_key")
 
 

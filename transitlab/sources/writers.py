@@ -1,9 +1,7 @@
 """Table sinks: replace a table at a path, CSV copies with a header row.
 
-Writes go through Spark's committers: an overwrite replaces the previous
-copy only when the job commits, so a job that dies part-way leaves either
-the old table or the new one, and a rerun after a failure gives the same
-table as one clean run.
+An overwrite first removes the earlier copy. A job that dies part-way leaves no
+readable table; a rerun gives the same table as one clean run.
 """
 
 from __future__ import annotations
@@ -13,13 +11,18 @@ from pyspark.sql import DataFrame
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None
                   ) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy, and
-    return the written table read back (lineage cut at the write)."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, replacing the whole earlier copy, and
+    return the written table read back (lineage cut at the write).
+
+    Rows are gathered by ``partition_by`` before the write, so that a value gets
+    few files, and those columns keep their types: text such as ``01`` stays text.
+    """
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv_copy(df: DataFrame, path: str) -> None:
