@@ -3,7 +3,7 @@
 Equal lines are one class, found by grouping. Each distinct line gets a MinHash
 signature: the smallest hashes among its character shingles that start at a word
 and so move with the text around an edit. Every two hashes of a signature name a
-bucket; lines of similarity 0.8 share one with a chance of 97 %. In a bucket each
+bucket, and most similar lines share one. In a bucket each
 line is compared with the smallest one and with its neighbour, by the exact
 Jaccard similarity of all their character shingles. Similar lines are linked, and
 of each connected component only the first occurrence stays.
