@@ -12,8 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.operators import (access, areas, geometry, proposals, routes, scores, spatial,
-                                  timetable, trips)
+from transitlab.operators import (access, areas, geometry, planning, proposals, routes, scores,
+                                  spatial, timetable, trips)
 from transitlab.operators import features as feature_ops
 from transitlab.plans import models as model_plans
 from transitlab.plans import network as network_plans
@@ -79,6 +79,16 @@ def scheduled_idle(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.scheduled_idle(NetworkTables(spark, folder).stop_times)
 
 
+def vehicles_needed(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return planning.vehicles_needed(t.stop_times, t.trips, t.calendar)
+
+
+def timetable_change(spark: SparkSession, folder: str) -> DataFrame:
+    t = NetworkTables(spark, folder)
+    return planning.timetable_change(t.stop_times, t.trips, t.calendar, t.stops)
+
+
 def postcode_keys(spark: SparkSession, folder: str) -> DataFrame:
     return areas.postcode_keys(NetworkTables(spark, folder).postcode_points)
 
