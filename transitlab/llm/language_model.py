@@ -38,10 +38,11 @@ def _tokens(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Every token ``w`` with its context ``v`` as 64-bit hashes. Each text ends
     with a token of its own, the empty word, which is also the first context."""
     plain = F.translate(F.col(text), ascii_uppercase, ascii_lowercase)
+    # every text has a token; the inner form would split each twice to look for one
     return (docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_text_hash"),
                         F.transform(F.concat(words(plain), F.array(F.lit(""))),
                                     lambda x: F.xxhash64(x)).alias("hashes"))
-            .select("_id", "_text_hash", "hashes", F.posexplode("hashes").alias("at", "w"))
+            .select("_id", "_text_hash", "hashes", F.posexplode_outer("hashes").alias("at", "w"))
             .select("_id", "_text_hash", "w", F.coalesce(
                 F.get("hashes", F.col("at") - 1), F.xxhash64(F.lit(""))).alias("v")))
 
