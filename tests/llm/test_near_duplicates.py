@@ -66,3 +66,24 @@ def test_repeated_ids_and_no_rows(table):
     assert sorted((str(r["_id"]), r["kept"]) for r in got) == [
         ("1", False), ("1", True), ("2", True), ("None", False)]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_similar_pair_in_a_family_of_less_similar_texts(table):
+    rng = random.Random(3)  # made-up words
+    word = lambda: "".join(rng.choices("aeinrst", k=6))
+    template = [word() for _ in range(200)]
+    rows = []
+    for i in range(50):  # two texts of the family share about 0.7 of their shingles
+        own = list(template)
+        for at in range(4):
+            own[rng.randrange(200)] = word()
+        rows.append((i, " ".join(own)))
+    for i in range(0, 50, 10):
+        rows.append((1000 + i, rows[i][1] + " " + word()))
+    sets = {i: shingle_set(t) for i, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = roots(sets, links)
+    assert len(set(want.values())) > 40
+    got = near_duplicates.near_duplicates(table("doc_id long, text string", rows)).collect()
+    assert {r["_id"]: r["component"] for r in got} == want

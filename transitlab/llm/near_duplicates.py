@@ -9,10 +9,8 @@ agree on a band of registers are candidates; the likelihood of all registers
 together estimates their similarity, and what may reach the threshold is
 confirmed on the full sets.
 
-Documents with the same set are one class from the start. Within a band's bucket
-each class is compared with the smallest class and with its neighbour, never with
-all others. Rounds repeat over buckets that still hold several components, each
-with new neighbours, until a round adds no link.
+Documents with the same set are one class from the start. Classes that share a
+band's bucket are compared until each two are done or in one component.
 """
 
 from __future__ import annotations
@@ -22,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlab.llm import windows as w
-from transitlab.llm.components import components
+from transitlab.llm.buckets import bucket_components
 from transitlab.llm.substring_dedup import unique_places
 from transitlab.session import checkpoint_root
 
@@ -95,7 +93,7 @@ def _sketch(length: int):
                 hashes, first = shingles(ids, data, offsets, length)
                 sizes = np.diff(first)
                 found = registers(hashes, first)
-                sums = np.concatenate([[0], np.cumsum(w.mixed(hashes), dtype=np.uint64)])
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mixed(hashes), dtype=np.uint64)])
                 whole = (sums[first[1:]] - sums[first[:-1]]).astype(np.uint64).view(np.int64)
                 rows = iter(found)
                 sketches = [next(rows).tobytes() if n else None for n in sizes]
@@ -139,7 +137,7 @@ def _likely(share: float):
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                     length: int = 4, share: float = 0.8) -> DataFrame:
-    """Component of every document: (_id, n_shingles, component, kept).
+    """Component of every document: (_id, _text_hash, n_shingles, component, kept).
 
     Words are runs without white space, A-Z lower-cased; a document's set holds
     its runs of ``length`` words. Documents are linked from a Jaccard similarity
@@ -157,52 +155,24 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                        F.col("first.sketch").alias("sketch")).checkpoint())
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring("sketch", i * (2 * BAND) + 1, F.lit(2 * BAND))))
-    keys = classes.select("node", F.explode(bands).alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    keys = keys.join(shared, "band").checkpoint()
-
-    links = None
-    tried = None
-    labels = keys.select("node").distinct().withColumn("component", F.col("node"))
-    turn = 0
-    while True:
-        # the smallest node of another component, and the next one in a fresh order
-        named = keys.join(labels, "node")
-        least = named.groupBy("band").agg(
-            F.min(F.struct("component", "node")).alias("low"), F.max("component").alias("high")).where(
-            "low.component < high").select("band", "low")
-        open_ = named.join(least, "band")
-        near = Window.partitionBy("band", "slice").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        open_ = open_.withColumn("slice", F.pmod(F.xxhash64("node", F.lit(-turn - 1)), F.lit(64)))
-        follow = open_.withColumn("next", F.lag(F.struct("component", "node")).over(near))
-        pair = lambda other: follow.where(F.col(f"{other}.component") != F.col("component")).select(
-            F.least("node", f"{other}.node").alias("a"), F.greatest("node", f"{other}.node").alias("b"))
-        pairs = pair("low").union(pair("next")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        side = lambda n: classes.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch"),
-                                        F.col("n_shingles").alias(f"{n}_size"))
+    keys = classes.select("node", F.explode(bands).alias("bucket"))
+    side = lambda n: classes.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch"),
+                                    F.col("n_shingles").alias(f"{n}_size"))
+    texts = lambda n: placed.select(F.col("_place").alias(n), F.col("_text").alias(f"{n}_text"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
         likely = (pairs.join(side("a"), "a").join(side("b"), "b")
                   .where(F.least("a_size", "b_size") >= (share - 1e-9) * F.greatest("a_size", "b_size"))
                   .where(_likely(share)("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b"))
-        texts = lambda n: placed.select(F.col("_place").alias(n), F.col("_text").alias(f"{n}_text"))
-        found = (likely.join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text")
-                 .mapInArrow(_confirmed(length, share), "a long, b long").checkpoint())
-        if not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        joined = components(links)
-        labels = (keys.select("node").distinct().join(joined, "node", "left")
-                  .select("node", F.coalesce("component", "node").alias("component")).checkpoint())
-        turn += 1
+        return (likely.join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text")
+                .mapInArrow(_confirmed(length, share), "a long, b long"))
 
+    labels = bucket_components(keys, similar)
     named = classes.join(labels, "node", "left").select(
         "whole", "n_shingles", F.coalesce("component", "node").alias("component"))
     members = (sketched.join(named, ["whole", "n_shingles"], "left")
                .select("_place", "n_shingles", F.coalesce("component", "_place").alias("_component")))
-    ids = placed.select("_place", "_id")
+    ids = placed.select("_place", "_id", F.xxhash64("_text").alias("_text_hash"))
     names = ids.select(F.col("_place").alias("_component"), F.col("_id").alias("component"))
     return (members.join(ids, "_place").join(names, "_component")
-            .select("_id", "n_shingles", "component", (F.col("_place") == F.col("_component")).alias("kept")))
+            .select("_id", "_text_hash", "n_shingles", "component", (F.col("_place") == F.col("_component")).alias("kept")))
