@@ -38,3 +38,11 @@ def test_probabilities_after_a_context_add_up_to_one(table):
         rest = sum(p for w, p in single.items() if w not in seen) + model.unknown
         assert sum(seen.values()) + c["backoff"] * rest == pytest.approx(1)
     assert 0 < total < 1 and all(s < 0 for s in ends.values())
+
+
+def test_unseen_word_after_a_frequent_context_lowers_the_score(table):
+    rows = [(i, "a b") for i in range(20)] + [(100 + i, "c") for i in range(20)]
+    model = language_model.fit(table("doc_id long, text string", rows))
+    probes = table("doc_id long, text string", [(0, "a b"), (1, "a c"), (2, "a neverseen")])
+    score = {r["_id"]: r["score"] for r in language_model.score(model, probes).collect()}
+    assert score[2] < score[1] < score[0] - 1

@@ -3,7 +3,8 @@
 Counts of words and of pairs of neighbours are discounted as Good and Turing
 propose. What the discounts free goes to words not seen after a context, in
 proportion to their share among all words; one weight per context makes the
-probabilities after it add up to one exactly. A word never seen in training gets
+probabilities after it add up to one exactly. Where no count is discounted, half
+an occurrence more is assumed, so that unseen words always get a chance. A word never seen in training gets
 the mass that the single words' discounts free. The model is three tables in the
 shared folder, partitioned by a hash of their keys; scoring joins every token
 with its pair and, where there is none, backs off to the word.
@@ -75,11 +76,11 @@ def fit(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> Backo
     pairs = store(_tokens(docs, doc_id, text).groupBy("v", "w").agg(F.count("*").alias("n")),
                   "pair-counts", "v", "w")
     single = store(pairs.groupBy("w").agg(F.sum("n").alias("n")), "word-counts", "w")
-    total = single.agg(F.sum("n").alias("n"), F.count("*").alias("k")).first()
-    tokens = total["n"] or 0
-    share = _discounts(single) * F.col("n") / F.lit(max(tokens, 1))
-    single = store(single.withColumn("p", share), "words", "w")
-    seen = single.agg(F.sum("p")).first()[0] or 0.0
+    left = _discounts(single) * F.col("n")
+    total = single.agg(F.sum("n").alias("n"), F.count("*").alias("k"), F.sum(left).alias("kept")).first()
+    tokens, kept = total["n"] or 0, total["kept"] or 0.0
+    size = tokens + 0.5 if 0 < tokens <= kept else max(tokens, 1)
+    single = store(single.withColumn("p", left / F.lit(float(size))), "words", "w")
 
     # repeated contexts, such as the commonest words, are summed before they meet
     sizes = pairs.groupBy("v").agg(F.sum("n").alias("size"))
@@ -87,11 +88,12 @@ def fit(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> Backo
              .join(single.select("w", "p"), "w"))
     contexts = (found.groupBy("v").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p"))
                 .join(sizes, "v")
+                .withColumn("size", F.col("size") + F.when(F.col("kept") >= F.col("size"), 0.5).otherwise(0.0))
                 .select("v", "size", ((1 - F.col("kept") / F.col("size")) / (1 - F.col("p")))
                         .alias("backoff")))
     store(contexts, "contexts", "v")
     store(pairs.select("v", "w", (_discounts(pairs) * F.col("n")).alias("kept")), "pairs", "v", "w")
-    return BackoffModel(path, tokens, total["k"], 1.0 - seen)
+    return BackoffModel(path, tokens, total["k"], 1.0 - kept / size)
 
 
 def score(model: BackoffModel, docs: DataFrame, *, doc_id: str = "doc_id",
@@ -111,7 +113,7 @@ def score(model: BackoffModel, docs: DataFrame, *, doc_id: str = "doc_id",
         F.count("*").alias("times"))
     found = (tokens.join(table("words"), "w", "left").join(table("pairs"), ["v", "w"], "left")
              .join(table("contexts"), "v", "left"))
-    single = F.coalesce("p", F.lit(model.unknown if model.unknown > 0 else 1.0))
+    single = F.coalesce("p", F.lit(model.unknown))
     chance = F.when(F.col("kept").isNotNull(), F.col("kept") / F.col("size")).otherwise(
         F.coalesce("backoff", F.lit(1.0)) * single)
     base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1))
