@@ -27,11 +27,14 @@ def id_remainder(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5))
 
 
-def keep_rows(docs: DataFrame, keep: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``keep``'s column ``_id``; columns
-    stay as they are, whatever their names. NULL ids match NULL."""
-    packed = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_key"))
-    return (packed.join(keep, packed["_key"].eqNullSafe(keep["_id"]), "left_semi")
+def keep_rows(docs: DataFrame, keep: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id and text are in ``keep``'s columns ``_id`` and
+    ``_text_hash``; columns stay as they are, whatever their names. NULL ids match
+    NULL."""
+    packed = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_key"),
+                         F.xxhash64(text).alias("_hash"))
+    return (packed.join(keep, packed["_key"].eqNullSafe(keep["_id"])
+                        & (packed["_hash"] == keep["_text_hash"]), "left_semi")
             .select("_row.*"))
 
 
