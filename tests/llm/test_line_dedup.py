@@ -3,6 +3,19 @@ import random
 from transitlab.llm import line_dedup
 
 
+def runs(line):
+    return {line[i:i + 5] for i in range(len(line) - 4)}
+
+
+def similar(a, b):
+    return len(runs(a) & runs(b)) >= 0.8 * len(runs(a) | runs(b))
+
+
+def components(table, lines):
+    got = line_dedup.line_components(table("node long, line string", list(enumerate(lines)))).collect()
+    return {r["node"]: r["component"] for r in got}
+
+
 def test_exact_and_near_lines_go_and_others_stay(table):
     rng = random.Random(6)  # made-up words
     line = lambda n=25: " ".join("".join(rng.choices("aeinrstlo", k=6)) for _ in range(n))
@@ -26,3 +39,13 @@ def test_exact_and_near_lines_go_and_others_stay(table):
 
 def test_no_rows(table):
     assert line_dedup.remove_repeated_lines(table("doc_id long, text string", [])).count() == 0
+
+
+def test_near_copies_among_many_lines_of_one_template(table):
+    rng = random.Random(4)  # made-up names
+    name = lambda n: "".join(rng.choices("aeinrstlo", k=n))
+    lines = [f"photo and text for the evening edition by {name(9)} {name(9)}" for _ in range(60)]
+    lines += [line + "s" for line in lines[::6]]
+    found = components(table, lines)
+    assert not any(similar(a, b) for i, a in enumerate(lines[:60]) for b in lines[:i])
+    assert found == {n: i * 6 for i in range(10) for n in (i * 6, 60 + i)}

@@ -3,20 +3,19 @@
 Equal lines are one class, found by grouping. Each distinct line gets a MinHash
 signature: the smallest hashes among its character shingles that start at a word
 and so move with the text around an edit. Every two hashes of a signature name a
-bucket, and most similar lines share one. In a bucket each
-line is compared with the smallest one and with its neighbour, by the exact
-Jaccard similarity of all their character shingles. Similar lines are linked, and
-of each connected component only the first occurrence stays.
+bucket, and most similar lines share one. Lines that share a bucket are compared,
+by the exact Jaccard similarity of all their character shingles, until each two are
+done or in one component. Of each component only the first occurrence stays.
 
 Everything is column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.llm.components import components
+from transitlab.llm.buckets import bucket_components
 from transitlab.llm.texts import join_keys
 from transitlab.session import checkpoint_root
 
@@ -26,13 +25,13 @@ SHINGLE_CHARS = 5
 
 
 def _keys(lines: DataFrame) -> DataFrame:
-    """(node, size, bucket): a bucket for every two of the signature's hashes. A
+    """(node, bucket): a bucket for every two of the signature's hashes. A
     signature's shingle starts at a word and reaches into the next one."""
-    split = lines.select("node", F.octet_length("line").alias("size"), F.split("line", r"\s+").alias("words"))
+    split = lines.select("node", F.split("line", r"\s+").alias("words"))
     shingle = lambda x, i: F.xxhash64(F.substring(F.concat_ws(" ", x, F.get("words", i + 1)), 1, ANCHORED_CHARS))
-    signed = split.select("node", "size", F.slice(F.sort_array(F.array_distinct(
+    signed = split.select("node", F.slice(F.sort_array(F.array_distinct(
         F.transform("words", shingle))), 1, SIGNATURE).alias("least"))
-    return signed.select("node", "size", F.explode(F.flatten(F.transform("least", lambda a, i: F.transform(
+    return signed.select("node", F.explode(F.flatten(F.transform("least", lambda a, i: F.transform(
         F.slice("least", i + 2, SIGNATURE), lambda b: F.xxhash64(a, b))))).alias("bucket"))
 
 
@@ -44,25 +43,19 @@ def _shingles(chars: Column) -> Column:
         x, *(F.get(chars, i + k) for k in range(1, SHINGLE_CHARS)))))
 
 
-def similar_lines(lines: DataFrame, share: float = 0.8) -> DataFrame:
-    """Links (a, b) between distinct lines (node, line) of a similarity of ``share``."""
-    keys = _keys(lines).checkpoint()
-    shared = keys.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    # equal work for each part of a bucket that many lines fall into
-    order = Window.partitionBy("bucket", F.pmod("size", F.lit(16))).orderBy("size", "node")
-    near = keys.join(shared, "bucket").withColumn("next", F.lag("node").over(order))
-    pairs = near.select(F.explode(F.array("low", "next")).alias("a"), F.col("node").alias("b")).where(
-        "a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    side = lambda n: lines.select(F.col("node").alias(n), F.col("line").alias(f"{n}_line"))
-    sizes = F.array_sort(F.array(F.octet_length("a_line"), F.octet_length("b_line")))
-    compared = (pairs.join(side("a"), "a").join(side("b"), "b")
-                .where(sizes[0] >= share * share * sizes[1])
-                .select("a", "b", F.split("a_line", "").alias("a_chars"), F.split("b_line", "").alias("b_chars"))
-                .select("a", "b", _shingles(F.col("a_chars")).alias("x"), _shingles(F.col("b_chars")).alias("y"))
-                .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
-                        F.explode(F.array(F.size(F.array_intersect("x", "y")))).alias("both")))
-    return compared.where(F.col("both") >= share * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
+def line_components(lines: DataFrame, share: float = 0.8) -> DataFrame:
+    """(node, component) of the distinct lines (node, line) that are linked by a
+    similarity of ``share`` or more."""
+    side = lambda n: lines.select(F.col("node").alias(n), F.split("line", "").alias(f"{n}_chars"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.join(side("a"), "a").join(side("b"), "b")
+                    .select("a", "b", _shingles(F.col("a_chars")).alias("x"), _shingles(F.col("b_chars")).alias("y"))
+                    .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
+                            F.explode(F.array(F.size(F.array_intersect("x", "y")))).alias("both")))
+        return compared.where(F.col("both") >= share * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
+
+    return bucket_components(_keys(lines), similar)
 
 
 def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -83,8 +76,7 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     place = F.struct(F.col("_id").isNull().alias("last"), "_id", "_text_hash", "at")
     firsts = placed.groupBy("node").agg(F.min(place).alias("first")).checkpoint()
     distinct = placed.groupBy("node").agg(F.first("line").alias("line")).checkpoint()
-    links = similar_lines(distinct, share).checkpoint()
-    labels = components(links)
+    labels = line_components(distinct, share)
     # components of one line need no entry: their class is the line itself
     named = firsts.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
