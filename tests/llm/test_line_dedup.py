@@ -49,3 +49,20 @@ def test_near_copies_among_many_lines_of_one_template(table):
     found = components(table, lines)
     assert not any(similar(a, b) for i, a in enumerate(lines[:60]) for b in lines[:i])
     assert found == {n: i * 6 for i in range(10) for n in (i * 6, 60 + i)}
+
+
+def test_similar_lines_share_a_bucket_with_and_without_spaces(table):
+    rng = random.Random(5)  # made-up lines
+    lines = []
+    for alphabet in ("aeinrstlo    ", "aeinrstlo/-.", [chr(0x4E00 + i) for i in range(2000)]):
+        for _ in range(100):
+            line = "x" + "".join(rng.choices(alphabet, k=rng.randrange(60, 160)))
+            near = list(line)
+            while similar(line, "".join(near)):
+                last = "".join(near)
+                near[rng.randrange(len(near))] = "z"
+            lines += [line, last]
+    found = components(table, lines)
+    pairs = [i for i in range(0, len(lines), 2) if lines[i] != lines[i + 1]]
+    assert len(pairs) > 250
+    assert sum(i in found and found[i] == found.get(i + 1) for i in pairs) > 0.99 * len(pairs)

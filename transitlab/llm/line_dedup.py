@@ -1,9 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Equal lines are one class, found by grouping. Each distinct line gets a MinHash
-signature: the smallest hashes among its character shingles that start at a word
-and so move with the text around an edit. Every two hashes of a signature name a
-bucket, and most similar lines share one. Lines that share a bucket are compared,
+signature of its runs of five characters. Every three hashes of a signature name a
+bucket, and nearly all similar lines share one. Lines that share a bucket are compared,
 by the exact Jaccard similarity of all their character shingles, until each two are
 done or in one component. Of each component only the first occurrence stays.
 
@@ -12,27 +11,33 @@ Everything is column expressions, joins and aggregations.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlab.llm import windows as w
 from transitlab.llm.buckets import bucket_components
 from transitlab.llm.texts import join_keys
 from transitlab.session import checkpoint_root
 
-ANCHORED_CHARS = 12
-SIGNATURE = 4
 SHINGLE_CHARS = 5
+BANDS, BAND = 12, 3
+MASKS = w.mixed(np.arange(1, BANDS * BAND + 1, dtype=np.uint64)).view(np.int64).tolist()
 
 
 def _keys(lines: DataFrame) -> DataFrame:
-    """(node, bucket): a bucket for every two of the signature's hashes. A
-    signature's shingle starts at a word and reaches into the next one."""
-    split = lines.select("node", F.split("line", r"\s+").alias("words"))
-    shingle = lambda x, i: F.xxhash64(F.substring(F.concat_ws(" ", x, F.get("words", i + 1)), 1, ANCHORED_CHARS))
-    signed = split.select("node", F.slice(F.sort_array(F.array_distinct(
-        F.transform("words", shingle))), 1, SIGNATURE).alias("least"))
-    return signed.select("node", F.explode(F.flatten(F.transform("least", lambda a, i: F.transform(
-        F.slice("least", i + 2, SIGNATURE), lambda b: F.xxhash64(a, b))))).alias("bucket"))
+    """(node, bucket): a bucket for every band of the line's signature. Every mask
+    puts the hashes in an order of its own, and the least one signs."""
+    at = F.col("at")
+    run = F.xxhash64("char", *(F.get("chars", at + k) for k in range(1, SHINGLE_CHARS)))
+    hashes = (lines.select("node", F.split("line", "").alias("chars"))
+              .select("node", "chars", F.posexplode("chars").alias("at", "char"))
+              .where(at <= F.greatest(F.size("chars") - SHINGLE_CHARS, F.lit(0)))
+              .select("node", run.alias("hash")))
+    signed = hashes.groupBy("node").agg(*(
+        F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"least{i}") for i, mask in enumerate(MASKS)))
+    bands = [F.xxhash64(F.lit(i), *(f"least{k}" for k in range(i, i + BAND))) for i in range(0, len(MASKS), BAND)]
+    return signed.select("node", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _shingles(chars: Column) -> Column:
