@@ -21,7 +21,7 @@ def test_exact_and_near_lines_go_and_others_stay(table):
     line = lambda n=25: " ".join("".join(rng.choices("aeinrstlo", k=6)) for _ in range(n))
     shared, other = line(), line()
     near = shared.replace(shared.split()[7], "change", 1)
-    rows = [(1, f"{line()}\n{shared}\n\n- short"), (2, f"{shared}\n{line()}\n\n- short\n{shared}"),
+    rows = [(1, f"{line()}\n{shared}\n\n- short\n---"), (2, f"{shared}\n{line()}\n\n- short\n---\n{shared}"),
             (3, f"{near}\n{line()}"), (4, other), (5, other), (6, None), (7, ""), (None, other),
             (8, "x" * 30 + "\n" + line(3000)), (8, "another text of this id, with a line")]
     docs = table("doc_id long, text string, node int, line string", [(*r, 0, "") for r in rows])
@@ -30,9 +30,9 @@ def test_exact_and_near_lines_go_and_others_stay(table):
     removed = {}
     for (i, _), r in got.items():
         removed[i] = removed.get(i, 0) + r["n_removed"]
-    assert removed == {1: 0, 2: 2, 3: 1, 4: 0, 5: 1, 6: 0, 7: 0, 8: 0, None: 1}
+    assert removed == {1: 0, 2: 3, 3: 1, 4: 0, 5: 1, 6: 0, 7: 0, 8: 0, None: 1}
     texts = {r["_id"]: r["kept"] for r in got.values()}
-    assert texts[2] == "\n".join([rows[1][1].split("\n")[1], "", "- short"])
+    assert texts[2] == "\n".join([rows[1][1].split("\n")[1], "", "---"])
     assert texts[3] == rows[2][1].split("\n")[1]
     assert texts[5] == "" and texts[6] is None and texts[7] == ""
 

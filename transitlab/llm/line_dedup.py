@@ -69,7 +69,8 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     n_lines, n_removed, kept).
 
     First is the smallest id, then the line further up; NULL ids come last. Lines
-    of fewer than ``least_chars`` characters are structure and stay. A NULL text
+    without a letter or digit are structure and stay. Those of fewer than
+    ``least_chars`` characters go only if an equal line came before. A NULL text
     has no lines and stays NULL. Rows that repeat both id and text count as one
     document, and each gets its result. Lines are known by 64-bit hashes.
     """
@@ -77,11 +78,11 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     split = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_text_hash"),
                         F.split(F.col(text), "\n").alias("lines"))
     placed = split.select("_id", "_text_hash", F.posexplode("lines").alias("at", "line")).where(
-        F.char_length("line") >= least_chars).withColumn("node", F.xxhash64("line"))
+        F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("node", F.xxhash64("line"))
     place = F.struct(F.col("_id").isNull().alias("last"), "_id", "_text_hash", "at")
     firsts = placed.groupBy("node").agg(F.min(place).alias("first")).checkpoint()
     distinct = placed.groupBy("node").agg(F.first("line").alias("line")).checkpoint()
-    labels = line_components(distinct, share)
+    labels = line_components(distinct.where(F.char_length("line") >= least_chars), share)
     # components of one line need no entry: their class is the line itself
     named = firsts.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
