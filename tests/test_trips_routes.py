@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from transitlab.operators import geometry, reference_sql, routes, trips
 from transitlab.plans import from_folder
+from transitlab.plans.routes import route_layers_job
+from transitlab.sources.tables import NetworkTables
 
 ORACLE_QUERIES = ["distinct_route_shapes", "representative_trip", "shape_metadata",
                   "route_catalogue", "shape_stop_array", "shape_polyline", "estimated_dwell"]
@@ -134,6 +136,19 @@ def test_route_layers_write_documents(spark, sf001):
     assert glob.glob(os.path.join(out, "layers", "metadata_index", "part-*"))
 
 
+def test_layer_index_is_written_by_several_tasks(spark, sf001, tmp_path):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        layers = route_layers_job(NetworkTables(spark, sf001), str(tmp_path))
+    finally:
+        spark.conf.set(key, before)
+    index = tmp_path / "layers" / "metadata_index"
+    assert len(list(index.glob("part-*"))) > 1
+    assert spark.read.json(str(index)).count() == layers.count()
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 16, 64])
 def test_pairs_of_a_hot_shape_span_partitions(spark, partitions):
     # One shape holds almost every point, so it spans many range partitions;
