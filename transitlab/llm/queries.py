@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import (compression_quality, decontamination, language_model, line_dedup, mixing,
+from transitlab.llm import (byte_pair_codec, compression_quality, decontamination, language_model, line_dedup, mixing,
                             near_duplicates, quality_rules, substring_dedup,
                             suffix_dedup,
                             token_counts)
@@ -47,6 +47,19 @@ def document_tokens(spark: SparkSession, folder: str,
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
 
 
+def encoded_texts(spark: SparkSession, folder: str,
+                  tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, and what they decode to, as digests. The rank
+    file is in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    ranks = byte_pair_codec.read_ranks(os.path.join(
+        tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return (read_table(spark, folder, "documents")
+            .select("doc_id", byte_pair_codec.encode(ranks, F.col("text")).alias("ids"))
+            .select("doc_id", byte_pair_codec.token_count(F.col("ids")).alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(byte_pair_codec.decode(ranks, F.col("ids")), 256).alias("decoded_sha256")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with half as many words again takes from every document,
     repeats counted, beside its source's size and target."""
