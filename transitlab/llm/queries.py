@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlab.llm import (byte_pair_codec, compression_quality, decontamination, language_model, line_dedup, mixing,
-                            near_duplicates, quality_rules, substring_dedup,
-                            suffix_dedup,
-                            token_counts)
+                            near_duplicates, periodic_runs, quality_rules, substring_dedup,
+                            suffix_dedup, token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
 
 GOOD_FROM = 0.3
@@ -127,3 +126,15 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_id").alias("doc_id"), F.coalesce(id_remainder(F.col("_id")) == 1, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Number of runs in every document, its greatest one, and digests of the list
+    of runs and of the text with one period of each."""
+    found = periodic_runs.find_runs(docs).withColumn("best", periodic_runs.greatest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(
+        r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    return found.select(
+        F.col("_id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length",
+        "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
