@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlab.llm import (byte_pair_codec, compression_quality, decontamination, language_model, line_dedup, mixing,
+from transitlab.llm import (byte_pair_codec, compression_quality, decontamination, filter_audit,
+                            language_model, line_dedup, mixing,
                             near_duplicates, periodic_runs, quality_rules, substring_dedup,
                             suffix_dedup, token_counts)
 from transitlab.llm.texts import id_remainder, read_table, word_count
@@ -138,3 +139,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.col("_id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length",
         "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str, files_per_batch: int = 256) -> DataFrame:
+    """Effects of five filters on every language, in every order of applying them."""
+    docs = read_table(spark, folder, "documents")
+    stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{folder.rstrip('/')}/documents.parquet"))
+    buckets = max(256, docs.count() // 1000)
+    return filter_audit.order_report(filter_audit.failure_counts(
+        stream, read_table(spark, folder, "labels"), buckets=buckets))
