@@ -22,7 +22,8 @@ def ranks():
 @pytest.fixture(scope="module")
 def library(ranks):
     return tiktoken.Encoding("own", pat_str=PIECES.pattern, special_tokens={},
-                             mergeable_ranks=codec.Vocabulary(ranks).ranks)
+                             mergeable_ranks={base64.b64decode(t): int(r) for t, r in map(
+                                 str.split, ranks.splitlines())})
 
 
 #: Texts made up for the test: ties, overlaps, other scripts, white space, long runs.
@@ -61,8 +62,10 @@ def test_any_order_of_ranks_merges_like_one_pair_at_a_time(words, tokens):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [order[p] for p in parts]
 
-    got = vocabulary.merge([word.encode() for word in words])
-    assert got == [struct.pack(f"<{len(p)}I", *p) for p in (plain(word.encode()) for word in words)]
+    want = [plain(word.encode()) for word in words]
+    ids, counts = vocabulary.merge([word.encode() for word in words])
+    assert ids.tolist() == sum(want, [])
+    assert counts.tolist() == list(map(len, want))
 
 
 def test_every_document_gets_its_ids_and_text_back(spark, tmp_path, table, library):

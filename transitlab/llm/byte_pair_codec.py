@@ -16,9 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,10 +25,9 @@ from pyspark.sql import functions as F
 
 from transitlab.llm.token_counts import PIECES
 
-CHUNK_CHARS = 1 << 20
 KEPT_PIECES = 1_000_000
-KEPT_LENGTH = 48
-GAP = -1
+#: Above every rank: no pair.
+NONE = 1 << 40
 
 
 def read_ranks(path: str) -> str:
@@ -40,94 +37,137 @@ def read_ranks(path: str) -> str:
         return f.read()
 
 
+class Parts:
+    """Arrays of different lengths one behind the other, looked up by number."""
+
+    def __init__(self, data: np.ndarray, lengths: np.ndarray) -> None:
+        self.data, self.lengths = data, lengths
+        self.starts = np.cumsum(lengths) - lengths
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths)
+        shift = self.starts[numbers] - ends + lengths
+        return self.data[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def extended(self, data: np.ndarray, lengths: np.ndarray) -> Parts:
+        return Parts(np.concatenate([self.data, data]), np.concatenate([self.lengths, lengths]))
+
+
+class Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class Vocabulary:
-    """Tokens by rank, the rank that each pair of them makes, and the encoded
-    pieces met so far."""
+    """Tokens, the pairs that make them, and the encoded pieces met so far."""
 
     def __init__(self, lines: str) -> None:
-        self.ranks = {base64.b64decode(token): int(rank)
-                      for token, rank in (line.split() for line in lines.splitlines() if line)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.bytes = [self.ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[tuple[int, int], int | None] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def rank(self, left: int, right: int) -> int | None:
-        """Rank of the token that two neighbours make, if there is one."""
-        pair = left, right
-        if pair not in self.pairs:
-            whole = None if GAP in pair else self.ranks.get(self.tokens[left] + self.tokens[right])
-            self.pairs[pair] = whole
-        return self.pairs[pair]
-
-    def merge(self, words: list[bytes]) -> list[bytes]:
-        """Token ids of every word, after all merges that apply in it.
-
-        The words stand one behind the other with gaps between. Of equal ranks
-        the place further left comes first. A merge can make a pair of a lower
-        rank than its own; that one then goes first.
+        ranks = {base64.b64decode(token): int(rank)
+                 for token, rank in (line.split() for line in lines.splitlines() if line)}
+        self.gap = max(ranks.values()) + 1
+        tokens = {rank: token for token, rank in ranks.items()}
+        every = [tokens.get(i, b"") for i in range(self.gap)]
+        self.tokens = Parts(np.frombuffer(b"".join(every), np.uint8), np.array(list(map(len, every))))
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = sorted((ranks[token[:i]] * (self.gap + 1) + ranks[token[i:]], rank)
+                       for token, rank in ranks.items() for i in range(1, len(token))
+                       if token[:i] in ranks and token[i:] in ranks)
+        self.pairs, self.makes = np.array([*pairs, (NONE ** 2 >> 20, NONE)]).T
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = Numbers()
+        self.pieces = Parts(np.empty(0, "<u4"), np.empty(0, np.int64))
+
+    def rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        """Rank of the token that neighbours make, ``NONE`` if there is none."""
+        pair = left * (self.gap + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.makes[at], NONE)
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, and how many each has, after all merges.
+
+        The words stand one behind the other with gaps between. Where pairs of one
+        rank overlap, the one further left merges. Should a merge make a pair of a
+        lower rank than its own, that pair goes before the rest of its word.
         """
-        symbols = [GAP]
-        for word in words:
-            symbols += [self.bytes[b] for b in word]
-            symbols.append(GAP)
-        after = array("q", range(1, len(symbols) + 1))
-        before = array("q", range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = {}
-        for i in range(len(symbols) - 1):
-            if (r := self.rank(symbols[i], symbols[i + 1])) is not None:
-                places.setdefault(r, []).append(i)
-        queue = list(places)
-        heapq.heapify(queue)
-        merged = bytearray(len(symbols))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        word = np.repeat(np.arange(len(words)), np.array(list(map(len, words)), np.int64))
+        used = np.arange(len(data)) + word + 1
+        symbols = np.full(len(data) + len(words) + 1, self.gap)
+        symbols[used] = self.bytes[data]
+        owner = np.zeros(len(symbols), np.int64)
+        owner[used] = word
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        merged = np.zeros(len(symbols), dtype=bool)
+        index: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def enter(places: np.ndarray, ranks: np.ndarray) -> None:
+            found = ranks < NONE
+            places, ranks = places[found], ranks[found]
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                rank = int(ranks[a])
+                if rank not in index:
+                    index[rank] = []
+                    heapq.heappush(queue, rank)
+                index[rank].append(places[a:b])
+
+        enter(np.arange(len(symbols) - 1), self.rank(symbols[:-1], symbols[1:]))
         while queue:
             rank = heapq.heappop(queue)
-            todo = sorted(places.pop(rank))
-            for done, i in enumerate(todo, 1):
-                j = after[i]
-                if merged[i] or self.rank(symbols[i], symbols[j]) != rank:
-                    continue  # one of the two has merged with another neighbour
-                symbols[i], merged[j] = rank, 1
-                after[i] = k = after[j]
-                before[k] = i
-                lower = False
-                for at, r in ((before[i], self.rank(symbols[before[i]], rank)),
-                              (i, self.rank(rank, symbols[k]))):
-                    if r is not None:
-                        if r not in places:
-                            places[r] = []
-                            heapq.heappush(queue, r)
-                        places[r].append(at)
-                        lower |= r < rank
-                if lower and done < len(todo):
-                    places[rank] = todo[done:]
-                    heapq.heappush(queue, rank)
-                    break
-        out, ids, i = [], array("I"), after[0]
-        while i < len(symbols):
-            if symbols[i] == GAP:
-                out.append(np.array(ids, dtype="<u4").tobytes())
-                ids = array("I")
-            else:
-                ids.append(symbols[i])
-            i = after[i]
-        return out
+            at = np.sort(np.concatenate(index.pop(rank)))
+            at = at[~merged[at] & np.concatenate([[True], at[1:] != at[:-1]])]
+            # some have merged with another neighbour since
+            at = at[self.rank(symbols[at], symbols[after[at]]) == rank]
+            overlaps = at[1:] == after[at[:-1]]
+            if overlaps.any():
+                number = np.arange(len(at))
+                chain = np.maximum.accumulate(np.where(np.concatenate([[True], ~overlaps]), number, 0))
+                at = at[(number - chain) % 2 == 0]
+            beside = np.concatenate([self.rank(symbols[before[at]], rank), self.rank(
+                rank, symbols[after[after[at]]])])
+            if len(at) > 1 and (beside.min() < rank or self.rank(rank, rank) < rank):
+                first = np.concatenate([[True], owner[at[1:]] != owner[at[:-1]]])
+                if not first.all():
+                    enter(at[~first], np.full((~first).sum(), rank))
+                    at = at[first]
+            right = after[at]
+            symbols[at], merged[right] = rank, True
+            after[at] = after[right]
+            before[after[at]] = at
+            left = before[at]
+            enter(np.concatenate([left, at]), np.concatenate(
+                [self.rank(symbols[left], rank), self.rank(rank, symbols[after[at]])]))
+        left = used[~merged[used]]
+        return symbols[left].astype("<u4"), np.bincount(owner[left], minlength=len(words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text; its pieces are merged apart from each other."""
-        split = [PIECES.findall(text) for text in texts]
-        if len(self.pieces) > KEPT_PIECES:
-            self.pieces.clear()
-        new = list(set().union(*split).difference(self.pieces))
-        self.pieces.update(zip(new, self.merge([piece.encode("utf-8") for piece in new])))
-        found = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > KEPT_LENGTH:
-                del self.pieces[piece]
-        return found
+        if len(self.numbers) > KEPT_PIECES:
+            self._forget()
+        known, number = len(self.numbers), self.numbers.__getitem__
+        split = [np.array(list(map(number, PIECES.findall(text))), np.int32) for text in texts]
+        new = list(self.numbers)[known:]
+        if new:
+            self.pieces = self.pieces.extended(*self.merge([piece.encode("utf-8") for piece in new]))
+        return [self.pieces.joined(numbers).tobytes() for numbers in split]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        numbers = np.frombuffer(ids, "<u4")
+        if len(numbers) and (numbers.max() >= self.gap or not self.tokens.lengths[numbers].all()):
+            raise ValueError("an id without a token")
+        return self.tokens.joined(numbers).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -141,15 +181,7 @@ def encode(ranks: str, text: Column) -> Column:
 
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        vocabulary, out = _vocabulary(ranks), []
-        rest = iter(texts.fillna(""))
-        while chunk := list(islice(rest, 1)):
-            size = len(chunk[0])
-            while size < CHUNK_CHARS and (more := next(rest, None)) is not None:
-                chunk.append(more)
-                size += len(more)
-            out += vocabulary.encode(chunk)
-        return pd.Series(out, dtype=object)
+        return pd.Series(_vocabulary(ranks).encode(texts.fillna("").tolist()), dtype=object)
 
     return of(text)
 

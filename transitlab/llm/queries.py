@@ -144,8 +144,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str, files_per_batch: int = 256) -> DataFrame:
     """Effects of five filters on every language, in every order of applying them."""
     docs = read_table(spark, folder, "documents")
+    # as a pattern, the path may be one file or a folder of them
     stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(f"{folder.rstrip('/')}/documents.parquet"))
+              .parquet(f"{folder.rstrip('/')}/documents.parque[t]"))
     buckets = max(256, docs.count() // 1000)
     return filter_audit.order_report(filter_audit.failure_counts(
         stream, read_table(spark, folder, "labels"), buckets=buckets))
