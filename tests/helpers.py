@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("calendar", "trips", "stop_times", "stops", "shapes", "oa_lookup",
           "postcode_points", "postcode_estimates", "census_oa", "pois",
-          "density_cells", "proposal_points")
+          "density_cells", "proposal_points", "route_uploads")
 
 
 def duck(folder: str):

@@ -21,9 +21,9 @@ from transitlab.plans import proposals as proposal_plans
 from transitlab.plans import routes as route_plans
 from transitlab.plans import stops as stop_plans
 from transitlab.plans import trips as trip_plans
-from transitlab.session import work_path
+from transitlab.session import new_work_path, work_path
 from transitlab.sources import loaders
-from transitlab.streaming import route_uploads
+from transitlab.streaming import route_files, route_uploads
 from transitlab.sources.tables import NetworkTables
 from transitlab.sources.writers import replace_table
 
@@ -495,6 +495,17 @@ def evaluate_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
     return route_uploads.stream_results(spark, state)
 
 
+def ingest_route_uploads(spark: SparkSession, folder: str,
+                         files_per_batch: int = 1000) -> DataFrame:
+    """Current points of all route files, after a run over every upload so far."""
+    path = f"{folder.rstrip('/')}/route_upload[s].parquet"
+    uploads = (spark.readStream.schema(spark.read.parquet(path).schema)
+               .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    state = new_work_path(spark, "route-files")
+    route_files.ingest_route_uploads(uploads, state)
+    return route_files.current_points(spark, state)
+
+
 def run_network_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return network_plans.run_network_analysis(NetworkTables(spark, folder),
                                               output_dir(spark, folder))

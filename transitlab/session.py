@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -91,3 +93,19 @@ def is_local_path(path: str) -> bool:
 
 def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.replace("file:", ""))
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this context keep their state on the executors' disks and
+    may hold more of it than fits in memory. It is saved in the shared folder."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
