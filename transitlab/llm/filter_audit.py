@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitlab.llm.texts import words
-from transitlab.session import new_work_path
+from transitlab.session import new_work_path, state_on_disk
 
 FILTERS = "ABCDE"
 BIT = {name: 1 << i for i, name in enumerate(FILTERS)}
@@ -30,8 +30,6 @@ MASK = ["part", "mask", "good", "toxic"]
 COUNTERS = "part string, mask int, good boolean, toxic boolean, n long"
 KEYED = f"bucket int, text_hash string, id long, {COUNTERS}"
 LAST_ID = (1 << 63) - 1
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def own_failures(text: Column) -> Column:
@@ -108,13 +106,9 @@ def failure_counts(docs: DataFrame, labels: DataFrame, *, buckets: int = 1024) -
         (batch.groupBy(*MASK).agg(F.sum("n").alias("n")).where("n <> 0")
          .write.mode("overwrite").parquet(f"{path}/changes/batch={number}"))
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)  # more texts than fit in memory
-    try:
+    with state_on_disk(spark):  # more texts than fit in memory
         query = (changes.writeStream.foreachBatch(store).trigger(availableNow=True)
                  .option("checkpointLocation", f"{path}/progress").start())
-    finally:
-        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return (spark.read.schema(f"{COUNTERS}, batch long").parquet(f"{path}/changes")
             .groupBy(*MASK).agg(F.sum("n").alias("n")).where("n > 0"))
