@@ -14,15 +14,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.functions.geo import (haversine_m, point_cell, radius_probe_cells,
-                                      with_british_grid)
+from transitlab.functions.geo import (cell_size_deg, haversine_m, point_cell,
+                                      radius_probe_cells, with_british_grid)
 
 NEAREST_POSTCODE_RADIUS_M = 2000.0
 SHOP_RADIUS_M = 500.0
 
+#: Widths of the rings searched for the nearest postcode: each a quarter of the last.
+RINGS, RING_STEP = 5, 4
+#: Cells along a search radius when points are counted.
+CELLS_PER_RADIUS = 4
+
 
 def stop_points(stops: DataFrame) -> DataFrame:
     """One row per stop id. Rows of one id that disagree resolve to the
@@ -77,22 +82,114 @@ def nearest_postcode(stops: DataFrame, postcode_points: DataFrame,
     return pts.select("stop_id").join(best, "stop_id", "left")
 
 
+def _rings(radius_m: float) -> list[float]:
+    return [radius_m / RING_STEP ** i for i in range(RINGS)]
+
+
+def _ring_cells(lat: str, lon: str, radius_m: float) -> Column:
+    """A point's cell in the grid of every ring."""
+    return F.explode(F.array(*(
+        F.struct(F.lit(i).alias("ring"), point_cell(lat, lon, r).alias("cell"))
+        for i, r in enumerate(_rings(radius_m))))).alias("_at")
+
+
+def ring_pairs(points: DataFrame, key: list[str], lat: str, lon: str,
+               postcode_points: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of a point and a postcode among which its nearest one is, if that is
+    within ``radius_m``: (key, distance_m, postcode).
+
+    Grids of several sizes tell how far a point has to look. One postcode stands for
+    each occupied cell, and the one in the point's own cell of the finest grid that
+    has any bounds the distance to the nearest. Only the ring of that width is then
+    searched. So a point meets about as many postcodes in a town as in the country.
+    """
+    located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        *key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+    codes = postcode_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "postcode", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"), _ring_cells("lat", "lon", radius_m))
+    distance = haversine_m("_plat", "_plon", "_clat", "_clon")
+    examples = codes.groupBy("_at").agg(F.min(F.struct("_clat", "_clon")).alias("_one")).select("_at", "_one.*")
+    bounds = (located.select(*key, "_plat", "_plon", _ring_cells("_plat", "_plon", radius_m))
+              .join(examples, "_at", "left").groupBy(*key, "_plat", "_plon").agg(F.min(distance).alias("_bound")))
+    # the first test that fails ends the search for the narrowest ring
+    ring, cells = F.lit(0), radius_probe_cells("_plat", "_plon", radius_m)
+    for i, r in enumerate(_rings(radius_m)[1:], 1):
+        near = F.col("_bound") * 1.000001 <= r
+        ring = F.when(near, i).otherwise(ring)
+        cells = F.when(near, radius_probe_cells("_plat", "_plon", r)).otherwise(cells)
+    probes = bounds.select(*key, "_plat", "_plon", ring.alias("_ring"), F.explode(cells).alias("_cell")).select(
+        *key, "_plat", "_plon", F.struct(F.col("_ring").alias("ring"), F.col("_cell").alias("cell")).alias("_at"))
+    return probes.join(codes, "_at").select(*key, distance.alias("distance_m"), "postcode")
+
+
 def nearest_point(points: DataFrame, key: list[str], lat: str, lon: str,
                   postcode_points: DataFrame, radius_m: float) -> DataFrame:
     """Arg-min of distance per point key over postcode points in range."""
-    pairs = pairs_within(points, key, lat, lon, postcode_points.select("postcode", "lat", "lon"),
-                         "lat", "lon", ["postcode"], radius_m)
+    pairs = ring_pairs(points, key, lat, lon, postcode_points, radius_m).where(
+        F.col("distance_m") <= radius_m)
     best = pairs.groupBy(*key).agg(F.min(F.struct("distance_m", "postcode")).alias("b"))
     return best.select(*key, F.col("b.postcode").alias("postcode"),
                        F.col("b.distance_m").alias("distance_m"))
 
 
+def _small_cell(lat: Column, lon: Column, radius_m: float) -> tuple[Column, Column, float, float, int]:
+    """Row and column of a fine grid, its steps in degrees and its columns."""
+    lat_step = cell_size_deg(radius_m) / CELLS_PER_RADIUS
+    columns = int(360 / (2 * lat_step))
+    lon_step = 360 / columns
+    return F.floor(lat / lat_step), F.floor((lon + 180) / lon_step), lat_step, lon_step, columns
+
+
+def _circle_cells(points: DataFrame, key: list[str], radius_m: float) -> DataFrame:
+    """Fine cells that the circles around ``points`` (_plat, _plon) touch, and
+    whether each lies wholly ``inside``.
+
+    The farthest place of a cell is a corner and the nearest one has the point's own
+    latitude or longitude, both to within centimetres away from the poles. Cells
+    that close to the circle count as touched, not as inside.
+    """
+    lat, lon = F.col("_plat"), F.col("_plon")
+    row, column, lat_step, lon_step, columns = _small_cell(lat, lon, radius_m)
+    reach = F.ceil(F.lit(cell_size_deg(radius_m) / lon_step) / F.cos(F.radians(lat))) + 1
+    south, west = F.col("row") * lat_step, F.col("_column") * lon_step - 180
+    north, east = south + lat_step, west + lon_step
+    far = F.when(lon - west > east - lon, west).otherwise(east)
+    most = F.greatest(haversine_m(lat, lon, south, far), haversine_m(lat, lon, north, far))
+    least = haversine_m(lat, lon, F.greatest(south, F.least(north, lat)), F.greatest(west, F.least(east, lon)))
+    return (points.select(*key, "_plat", "_plon", column.alias("_own"), reach.alias("_reach"), F.explode(F.sequence(
+                row - CELLS_PER_RADIUS - 1, row + CELLS_PER_RADIUS + 1)).alias("row"))
+            .select(*key, "_plat", "_plon", "row", F.explode(F.sequence(
+                F.col("_own") - F.col("_reach"), F.col("_own") + F.col("_reach"))).alias("_column"))
+            .where(least <= radius_m + 1)
+            .select(*key, "_plat", "_plon", "row", F.pmod("_column", F.lit(columns)).alias("column"),
+                    (most < radius_m - 1).alias("inside")))
+
+
 def count_shops_near(points: DataFrame, key: list[str], lat: str, lon: str,
                      pois: DataFrame, radius_m: float = SHOP_RADIUS_M) -> DataFrame:
-    """Per point key, the number of features with a shop tag within range."""
-    shops = pois.where(F.col("shop").isNotNull()).select("poi_id", "lat", "lon")
-    pairs = pairs_within(points, key, lat, lon, shops, "lat", "lon", ["poi_id"], radius_m)
-    return pairs.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("shops_nearby_count"))
+    """Per point key, the number of features with a shop tag within range; keys
+    without any are left out.
+
+    Cells inside the circle add their totals, so that distances are measured to the
+    shops of the cells on its edge only. Near the poles, where cells are too narrow,
+    distances to all shops nearby are measured.
+    """
+    shops = pois.where(F.col("shop").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "poi_id", "lat", "lon")
+    row, column, _, _, columns = _small_cell(F.col("lat"), F.col("lon"), radius_m)
+    placed = shops.select(F.col("lat").alias("_clat"), F.col("lon").alias("_clon"), row.alias("row"),
+                          F.pmod(column, F.lit(columns)).alias("column"))
+    totals = placed.groupBy("row", "column").agg(F.count("*").alias("n"))
+    polar = F.abs(F.col(lat)) > 80
+    probes = _circle_cells(points.where(~polar & F.col(lon).isNotNull()).select(
+        *key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon")), key, radius_m)
+    inside = probes.where("inside").join(totals, ["row", "column"]).select(*key, "n")
+    edge = (probes.where("NOT inside").join(placed, ["row", "column"])
+            .where(haversine_m("_plat", "_plon", "_clat", "_clon") <= radius_m))
+    far = pairs_within(points.where(polar), key, lat, lon, shops, "lat", "lon", ["poi_id"], radius_m)
+    one = F.lit(1).cast("long").alias("n")
+    return (inside.union(edge.select(*key, one)).union(far.select(*key, one))
+            .groupBy(*key).agg(F.sum("n").cast("int").alias("shops_nearby_count")))
 
 
 def shops_within_radius(stops: DataFrame, pois: DataFrame,
