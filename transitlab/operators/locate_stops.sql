@@ -33,9 +33,9 @@ WITH files AS (
   SELECT route_id, stop_id, lat, lon FROM latest
   WHERE file_kind = 'stops' AND route_id IN (SELECT route_id FROM pairs WHERE has_shape AND has_stops)
 ), proj AS (
-  SELECT st.route_id, st.stop_id, s.k, s.cum_km, s.lat1, s.lon1, st.lat AS slat, st.lon AS slon,
+  SELECT st.route_id, s.k, s.cum_km, s.lat1, s.lon1, st.lat AS slat, st.lon AS slon,
          s.lat2 - s.lat1 AS dx, s.lon2 - s.lon1 AS dy
-  FROM st JOIN segs s ON st.route_id = s.route_id AND s.lat2 IS NOT NULL
+  FROM (SELECT DISTINCT route_id, lat, lon FROM st) st JOIN segs s ON st.route_id = s.route_id AND s.lat2 IS NOT NULL
 ), t AS (
   SELECT *, CASE WHEN dx * dx + dy * dy = 0 THEN 0.0
                  ELSE greatest(0.0, least(1.0, ((slat - lat1) * dx + (slon - lon1) * dy) / (dx * dx + dy * dy))) END AS t
@@ -43,16 +43,15 @@ WITH files AS (
 ), c AS (
   SELECT *, lat1 + t * dx AS clat, lon1 + t * dy AS clon FROM t
 ), cand AS (
-  SELECT route_id, stop_id, k,
+  SELECT route_id, slat, slon, k,
          cum_km + 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(clat - lat1) / 2), 2)
              + cos(radians(lat1)) * cos(radians(clat)) * pow(sin(radians(clon - lon1) / 2), 2)))) AS cand_km,
          (slat - clat) * (slat - clat) + (slon - clon) * (slon - clon) AS d2
   FROM c
 ), located AS (
-  SELECT st.route_id, st.stop_id, min(cand.cand_km) AS distance_along_route_km,
-         arg_min(cand.cand_km, (cand.d2, cand.k)) AS nearest_along_km
-  FROM st LEFT JOIN cand ON st.route_id = cand.route_id AND st.stop_id = cand.stop_id
-  GROUP BY st.route_id, st.stop_id
+  SELECT route_id, slat, slon, min(cand_km) AS distance_along_route_km,
+         arg_min(cand_km, (d2, k)) AS nearest_along_km
+  FROM cand GROUP BY route_id, slat, slon
 )
 SELECT st.route_id, st.stop_id, l.distance_along_route_km, l.nearest_along_km
-FROM st LEFT JOIN located l ON st.route_id = l.route_id AND st.stop_id = l.stop_id
+FROM st LEFT JOIN located l ON st.route_id = l.route_id AND st.lat = l.slat AND st.lon = l.slon

@@ -466,7 +466,7 @@ def score_new_points(spark: SparkSession, folder: str) -> DataFrame:
     out = _trained_models(spark, folder)
     stops = proposal_plans.drawn_stops(t.proposal_points)
     scored = proposal_plans.score_new_points(proposal_plans.point_features(stops, t), out)
-    return stops.join(scored, proposal_plans.POINT_KEY, "left").select(
+    return proposal_plans.join_null_safe(stops, scored, proposal_plans.POINT_KEY).select(
         "route_id", "stop_id", "customer_convenience_score", "commute_opportunity_score")
 
 
