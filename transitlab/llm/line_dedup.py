@@ -51,10 +51,12 @@ def _shingles(chars: Column) -> Column:
 def line_components(lines: DataFrame, share: float = 0.8) -> DataFrame:
     """(node, component) of the distinct lines (node, line) that are linked by a
     similarity of ``share`` or more."""
-    side = lambda n: lines.select(F.col("node").alias(n), F.split("line", "").alias(f"{n}_chars"))
+    # lines are split after the joins; as arrays of characters they take several times the space
+    side = lambda n: lines.select(F.col("node").alias(n), F.col("line").alias(f"{n}_line"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         compared = (pairs.join(side("a"), "a").join(side("b"), "b")
+                    .select("a", "b", F.split("a_line", "").alias("a_chars"), F.split("b_line", "").alias("b_chars"))
                     .select("a", "b", _shingles(F.col("a_chars")).alias("x"), _shingles(F.col("b_chars")).alias("y"))
                     .select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"),
                             F.explode(F.array(F.size(F.array_intersect("x", "y")))).alias("both")))

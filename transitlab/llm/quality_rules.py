@@ -84,8 +84,10 @@ def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
     cell, spread like all text. What reaches the driver is one number per cell.
     Without trusted text all weights are 0.
     """
-    flagged = docs.select(F.col(doc_id).alias("_key"), words(F.col(text)).alias("_split")).join(
-        trusted.select("_id", F.lit(1).alias("_trusted")).distinct(), F.col("_key") == F.col("_id"), "left")
+    # texts are split after the join; as arrays of words they take twice the space
+    flagged = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_text")).join(
+        trusted.select("_id", F.lit(1).alias("_trusted")).distinct(), F.col("_key") == F.col("_id"), "left"
+    ).select("_trusted", words(F.col("_text")).alias("_split"))
     # every word beside the next one; the last has none
     beside = flagged.select("_trusted", F.inline(F.arrays_zip(
         F.col("_split").alias("word"), F.slice("_split", 2, F.greatest(F.size("_split"), F.lit(1))).alias("next"))))
