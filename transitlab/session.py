@@ -95,17 +95,24 @@ def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.replace("file:", ""))
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: RocksDB keeps a stream's state on disk. It would also reserve several MB for each
+#: partition, most of them for nothing where partitions are many and small.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this context keep their state on the executors' disks and
     may hold more of it than fits in memory. It is saved in the shared folder."""
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, STATE_ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE_CONF, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
