@@ -86,7 +86,8 @@ def cell_weights(docs: DataFrame, trusted: DataFrame, *, doc_id: str = "doc_id",
     """
     # texts are split after the join; as arrays of words they take twice the space
     flagged = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_text")).join(
-        trusted.select("_id", F.lit(1).alias("_trusted")).distinct(), F.col("_key") == F.col("_id"), "left"
+        # the ids grow with the corpus, so they are never broadcast
+        trusted.select("_id", F.lit(1).alias("_trusted")).distinct().hint("merge"), F.col("_key") == F.col("_id"), "left"
     ).select("_trusted", words(F.col("_text")).alias("_split"))
     # every word beside the next one; the last has none
     beside = flagged.select("_trusted", F.inline(F.arrays_zip(
