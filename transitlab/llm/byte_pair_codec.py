@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from transitlab.llm.token_counts import PIECES
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
+MERGED_PIECES = 100_000
 #: Above every rank: no pair.
 NONE = 1 << 40
 
@@ -76,19 +78,27 @@ class Vocabulary:
         pairs = sorted((ranks[token[:i]] * (self.gap + 1) + ranks[token[i:]], rank)
                        for token, rank in ranks.items() for i in range(1, len(token))
                        if token[:i] in ranks and token[i:] in ranks)
-        self.pairs, self.makes = np.array([*pairs, (NONE ** 2 >> 20, NONE)]).T
+        self.pairs, self.makes = np.array([*pairs, (NONE ** 2 >> 20, NONE)]).T.copy()
+        self.doubled = self.rank(np.arange(self.gap), np.arange(self.gap))
         self._forget()
 
     def _forget(self) -> None:
         self.numbers = Numbers()
         self.pieces = Parts(np.empty(0, "<u4"), np.empty(0, np.int64))
 
-    def rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that neighbours make, ``NONE`` if there is none."""
         pair = left * (self.gap + 1) + right
-        at = np.searchsorted(self.pairs, pair)
+        at = self.pairs.searchsorted(pair)
         return np.where(self.pairs[at] == pair, self.makes[at], NONE)
 
+    def beside(self, rank: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What a token makes with the symbols to its left, then to its right."""
+        both = np.full(2 * len(left), rank)
+        first, second = both.copy(), both
+        first[:len(left)], second[len(left):] = left, right
+        return self.rank(first, second)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, and how many each has, after all merges.
 
@@ -135,9 +145,8 @@ class Vocabulary:
                 number = np.arange(len(at))
                 chain = np.maximum.accumulate(np.where(np.concatenate([[True], ~overlaps]), number, 0))
                 at = at[(number - chain) % 2 == 0]
-            beside = np.concatenate([self.rank(symbols[before[at]], rank), self.rank(
-                rank, symbols[after[after[at]]])])
-            if len(at) > 1 and (beside.min() < rank or self.rank(rank, rank) < rank):
+            if len(at) > 1 and (self.doubled[rank] < rank or self.beside(
+                    rank, symbols[before[at]], symbols[after[after[at]]]).min() < rank):
                 first = np.concatenate([[True], owner[at[1:]] != owner[at[:-1]]])
                 if not first.all():
                     enter(at[~first], np.full((~first).sum(), rank))
@@ -147,8 +156,7 @@ class Vocabulary:
             after[at] = after[right]
             before[after[at]] = at
             left = before[at]
-            enter(np.concatenate([left, at]), np.concatenate(
-                [self.rank(symbols[left], rank), self.rank(rank, symbols[after[at]])]))
+            enter(np.concatenate([left, at]), self.beside(rank, symbols[left], symbols[after[at]]))
         left = used[~merged[used]]
         return symbols[left].astype("<u4"), np.bincount(owner[left], minlength=len(words))
 
@@ -158,9 +166,10 @@ class Vocabulary:
             self._forget()
         known, number = len(self.numbers), self.numbers.__getitem__
         split = [np.array(list(map(number, PIECES.findall(text))), np.int32) for text in texts]
-        new = list(self.numbers)[known:]
-        if new:
-            self.pieces = self.pieces.extended(*self.merge([piece.encode("utf-8") for piece in new]))
+        new = list(islice(self.numbers, known, None))
+        for i in range(0, len(new), MERGED_PIECES):
+            self.pieces = self.pieces.extended(*self.merge(
+                [piece.encode("utf-8") for piece in new[i:i + MERGED_PIECES]]))
         return [self.pieces.joined(numbers).tobytes() for numbers in split]
 
     def decode(self, ids: bytes) -> bytes:
