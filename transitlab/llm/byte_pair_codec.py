@@ -192,7 +192,8 @@ def encode(ranks: str, text: Column) -> Column:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(_vocabulary(ranks).encode(texts.fillna("").tolist()), dtype=object)
 
-    return of(text)
+    # else Spark would encode a text anew for every function that reads the ids
+    return of.asNondeterministic()(text)
 
 
 def decode(ranks: str, ids: Column) -> Column:
@@ -207,6 +208,19 @@ def decode(ranks: str, ids: Column) -> Column:
     return of(ids)
 
 
+def round_trip(ranks: str, text: Column) -> Column:
+    """Token ids of each whole text and the bytes that they decode to, as a struct of
+    ``ids`` and ``decoded``. One Python process does both, which saves memory."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        vocabulary = _vocabulary(ranks)
+        ids = vocabulary.encode(texts.fillna("").tolist())
+        return pd.DataFrame({"ids": ids, "decoded": list(map(vocabulary.decode, ids))}, dtype=object)
+
+    return of.asNondeterministic()(text)
+
+
 def token_count(ids: Column) -> Column:
     """Number of tokens in an encoded text."""
     return (F.octet_length(ids) / 4).cast("long")

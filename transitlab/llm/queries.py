@@ -54,10 +54,10 @@ def encoded_texts(spark: SparkSession, folder: str,
     ranks = byte_pair_codec.read_ranks(os.path.join(
         tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return (read_table(spark, folder, "documents")
-            .select("doc_id", byte_pair_codec.encode(ranks, F.col("text")).alias("ids"))
-            .select("doc_id", byte_pair_codec.token_count(F.col("ids")).alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(byte_pair_codec.decode(ranks, F.col("ids")), 256).alias("decoded_sha256")))
+            .select("doc_id", byte_pair_codec.round_trip(ranks, F.col("text")).alias("both"))
+            .select("doc_id", byte_pair_codec.token_count(F.col("both.ids")).alias("n_tokens"),
+                    F.sha2("both.ids", 256).alias("ids_sha256"),
+                    F.sha2("both.decoded", 256).alias("decoded_sha256")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
