@@ -27,6 +27,9 @@ from transitlab.sources.writers import replace_table
 
 SPLIT_SEED = 0
 NETWORK_SEED = 0
+SHARD_BATCH = 128 // regression.SHARDS  # 128 rows a step over all partitions
+LINEAR_STEPS = regression.Optimizer("sgd", 0.03, momentum=0.9, decay_steps=-1, longest=5.0)
+NETWORK_STEPS = regression.Optimizer("adam", 0.01, decay_steps=-1, shrink=1.0, longest=5.0)
 
 
 def _small_table(spark: SparkSession, rows, schema: str, path: str) -> DataFrame:
@@ -200,23 +203,14 @@ def compare_models_job(clustered: DataFrame, output_dir: str,
                  "term string, coefficient double", f"{output_dir}/models/polynomial")
 
     rows60 = scaled.join(split60, "stop_id").where(F.col(TARGET).isNotNull())
-    train60 = rows60.where(F.col("part") == "train")
-    target_mean = train60.agg(F.avg(TARGET).alias("m")).first()["m"] or 0.0
-    linear_unit = regression.Network.glorot((7, 1), NETWORK_SEED).zero_weights() \
-        .with_output_bias(target_mean)
-    gradient_steps = regression.Optimizer("sgd", regression.stable_step(train60), momentum=0.9,
-                                          decay_steps=-1)
-    sgd_net, sgd_hist = regression.train_by_epochs(
-        rows60, linear_unit, gradient_steps,
-        sgd_epochs, seed=NETWORK_SEED)
+    # both start as the mean predictor
+    linear_unit = regression.Network.glorot((7, 1), NETWORK_SEED).zero_weights()
+    sgd_net, sgd_hist = regression.train_standardized(
+        rows60, linear_unit, LINEAR_STEPS, sgd_epochs, SHARD_BATCH, NETWORK_SEED)
     _network_table(spark, sgd_net, f"{output_dir}/models/sgd_linear")
-    # The network starts as the mean predictor; the scaled target is small
-    # and skewed, so Adam takes small, decaying steps from there.
-    network = regression.Network.glorot((7, 32, 16, 8, 1), NETWORK_SEED, 0.2) \
-        .zero_output_weights().with_output_bias(target_mean)
-    mlp_net, mlp_hist = regression.train_by_epochs(
-        rows60, network, regression.Optimizer("adam", 0.0003, decay_steps=-1), mlp_epochs,
-        seed=NETWORK_SEED)
+    network = regression.Network.glorot((7, 32, 16, 8, 1), NETWORK_SEED, 0.2).zero_output_weights()
+    mlp_net, mlp_hist = regression.train_standardized(
+        rows60, network, NETWORK_STEPS, mlp_epochs, SHARD_BATCH, NETWORK_SEED)
     _network_table(spark, mlp_net, f"{output_dir}/models/mlp")
     hist_schema = "epoch int, train_mse double, validation_mse double"
     _small_table(spark, sgd_hist, hist_schema, f"{output_dir}/sgd_linear_history")
