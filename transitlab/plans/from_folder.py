@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlab.operators import (access, areas, geometry, planning, proposals, routes, scores,
-                                  spatial, timetable, trips)
+                                  spatial, timetable, travel, trips)
 from transitlab.operators import features as feature_ops
 from transitlab.plans import models as model_plans
 from transitlab.plans import network as network_plans
@@ -137,6 +137,13 @@ def frequent_stop_access(spark: SparkSession, folder: str) -> DataFrame:
                                        t.postcode_estimates)
 
 
+def travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest arrival at every stop from the busiest one, leaving at eight on
+    a Monday, by bus with changes and short walks."""
+    t = NetworkTables(spark, folder)
+    return travel.travel_times(t.stop_times, t.trips, t.calendar, t.stops)
+
+
 def density_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.density_grid_cells(NetworkTables(spark, folder).density_cells)
 
