@@ -3,10 +3,9 @@ frequency and two scores, one row per stop id.
 
 Plan shape. Every per-stop input (nearest postcode, shop count, density,
 frequency) is an aggregate keyed by ``stop_id``, so the joins that assemble
-them line up on one partitioning. The assembled features are checkpointed
-once: the global score bounds and the scored rows then read the
-checkpointed table instead of re-running the spatial joins, and lineage is
-cut before the final write.
+them line up on one partitioning. The assembled features are written once, to a
+staging folder: the global score bounds and the scored rows then read that table
+instead of re-running the spatial joins.
 """
 
 from __future__ import annotations
@@ -19,9 +18,8 @@ from transitlab.operators.scores import score_bounds_batch, with_scores
 from transitlab.operators.spatial import (count_shops_near, nearest_point, sample_cells,
                                           stop_points, NEAREST_POSTCODE_RADIUS_M)
 from transitlab.operators.timetable import stop_frequency
-from transitlab.session import checkpoint_root
 from transitlab.sources.tables import NetworkTables
-from transitlab.sources.writers import replace_table, write_csv_copy
+from transitlab.sources.writers import replace_table, staged, write_csv_copy
 
 ENRICHED_STOP_COLUMNS = (
     "stop_id", "stop_name", "stop_lat", "stop_lon", "postcode", "oa21cd", "lsoa21cd",
@@ -69,13 +67,10 @@ def enrich_stops_job(t: NetworkTables, output_dir: str) -> DataFrame:
     """Build and write the enriched stop table, replacing the previous one.
 
     Writes ``<output_dir>/stops_enriched`` (Parquet) and a CSV copy with a
-    header row at ``<output_dir>/stops_enriched_csv``. The feature staging
-    table is a checkpoint, released with the job.
+    header row at ``<output_dir>/stops_enriched_csv``. The features are staged
+    for the job alone, as the scores read them twice.
     """
-    checkpoint_root(t.spark)
-    staged = stop_features(t).checkpoint(eager=True)
-    enriched = score_stops(staged)
-    table = replace_table(enriched, f"{output_dir}/stops_enriched")
+    with staged(stop_features(t), "stop-features") as features:
+        table = replace_table(score_stops(features), f"{output_dir}/stops_enriched")
     write_csv_copy(table, f"{output_dir}/stops_enriched_csv")
-    staged.unpersist()
     return table
