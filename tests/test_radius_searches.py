@@ -57,3 +57,14 @@ def test_denser_postcodes_do_not_add_pairs(spark):
         stops = spark.createDataFrame([(f"S{i}", *place()) for i in range(300)], POINTS)
         found.append(spatial.ring_pairs(stops, ["k"], "lat", "lon", codes, 2000.0).count() / 300)
     assert found[1] < 2 * found[0] < 200
+
+
+def test_rows_per_cell_are_not_sent_to_every_executor(spark):
+    """A table looks small to the planner however many cells its rows become."""
+    stops = spark.createDataFrame([("S", 53.5, -1.0)], POINTS)
+    codes = spark.createDataFrame([("P", 53.5, -1.0)], "postcode string, lat double, lon double")
+    pois = spark.createDataFrame([(1, "vacant", 53.5, -1.0)], "poi_id long, shop string, lat double, lon double")
+    for found in (spatial.count_shops_near(stops, ["k"], "lat", "lon", pois, 500.0),
+                  spatial.ring_pairs(stops, ["k"], "lat", "lon", codes, 2000.0)):
+        assert found.count() == 1
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
