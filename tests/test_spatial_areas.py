@@ -155,3 +155,15 @@ def test_density_misses_give_zero(spark):
 def test_duplicate_directory_rows_do_not_multiply_stops(spark, sf01):
     df = from_folder.attach_areas(spark, sf01)
     assert df.count() == df.select("stop_id").distinct().count()
+
+
+def test_postcode_tables_are_not_sent_to_every_executor(spark):
+    """Their compressed files look small to the planner, their rows are not."""
+    rows = spark.createDataFrame([("QA1 0AA",)], "postcode string")
+    directory = spark.createDataFrame([("QA1 0AA", "Z1", "Z2", "Ashmere 1A")],
+                                      "pcds string, oa21cd string, lsoa21cd string, lsoa21nm string")
+    estimates = spark.createDataFrame([("QA1 0AA", 61)], "postcode string, total int")
+    found = areas.postcode_population(areas.areas_for_postcodes(rows, directory), estimates)
+    assert [r.asDict() for r in found.collect()] == [{
+        "postcode": "QA1 0AA", "oa21cd": "Z1", "lsoa21cd": "Z2", "lsoa21nm": "Ashmere 1A", "postcode_pop": 61}]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
