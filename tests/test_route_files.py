@@ -63,3 +63,13 @@ def test_any_order_of_arrival_and_a_restart_give_the_same_points(spark, tmp_path
         assert got == {i: n for (_, i), n in newest.values()}
         rejected = [r["upload_id"] for r in route_files.rejected_uploads(spark, state).collect()]
         assert sorted(rejected) == sorted(i for i, _, _, text in uploads if text.endswith("broken"))
+
+
+def test_folders_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    # uploads made up for the test
+    rows = [(i, f"R{i}_generated_shape.csv", dt.datetime(2025, 1, 1), CASES[0][1]) for i in range(40)]
+    source, state = f"{tmp_path}/uploads", f"{tmp_path}/state"
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(source)
+    route_files.ingest_route_uploads(spark.readStream.schema(SCHEMA).parquet(source), state)
+    assert route_files.current_points(spark, state).count() == 80
+    assert len([f for f in (tmp_path / "state" / "points").iterdir() if f.is_dir()]) == 1

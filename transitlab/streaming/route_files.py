@@ -5,10 +5,10 @@ with the reason. Of the good ones each file's newest version counts: the latest
 time, then the highest upload id. The stream's state holds it for every file, so an
 upload that arrives late can't displace a newer one.
 
-A micro-batch writes the versions that are newest after it, each file's points in a
-partition of their own that replaces the earlier one. A batch that is repeated after a
-failure writes the same partitions again. So neither the order of arrival nor restarts
-change the result.
+A micro-batch writes the versions that are newest after it to one folder, and of each
+file the points in its latest batch count. A batch that is repeated after a failure
+replaces its folder. So neither the order of arrival nor restarts change the result, and
+the number of folders follows that of the batches, not that of the files.
 """
 
 from __future__ import annotations
@@ -86,10 +86,9 @@ def ingest_route_uploads(uploads: DataFrame, state_dir: str) -> None:
     judged = judged_uploads(uploads)
 
     def replace(batch: DataFrame, number: int) -> None:
-        # any name makes a folder, however long it is and whatever letters it has
-        (file_points(batch).withColumn("file_key", F.sha2("file_name", 256)).hint("rebalance", F.col("file_key"))
+        (file_points(batch).hint("rebalance").withColumn("batch", F.lit(number))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_key").parquet(f"{state_dir}/points"))
+         .partitionBy("batch").parquet(f"{state_dir}/points"))
 
     with state_on_disk(uploads.sparkSession):
         points = (newest_versions(judged.where("reason IS NULL")).writeStream.outputMode("update")
@@ -105,11 +104,13 @@ def ingest_route_uploads(uploads: DataFrame, state_dir: str) -> None:
 def current_points(spark: SparkSession, state_dir: str) -> DataFrame:
     """The points and stops of every file's newest good version."""
     try:
-        return _columns(spark.read.schema(f"{POINT_COLUMNS}, file_key string").parquet(f"{state_dir}/points"))
+        points = spark.read.schema(f"file_name string, {POINT_COLUMNS}, batch bigint").parquet(f"{state_dir}/points")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], POINT_COLUMNS)
+    latest = points.groupBy("file_name").agg(F.max("batch").alias("batch"))
+    return _columns(points.join(latest, ["file_name", "batch"]))
 
 
 def _columns(points: DataFrame) -> DataFrame:
