@@ -38,6 +38,13 @@ def test_components_equal_union_find(table):
     assert {n for a, b in links if a != b for n in (a, b)} == set(got)
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(table, capsys):
+    chain = [(i, i + 1) for i in range(40)]
+    components(table("a long, b long", chain)).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
+    assert sizes and all(unit in ("B", "KiB") and float(size) < 1024 for size, unit in sizes)
+
+
 def test_equals_all_pairs(table):
     rng = random.Random(8)  # made-up words
     word = lambda: "".join(rng.choices("aeinrst", k=5))
